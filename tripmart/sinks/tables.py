@@ -8,6 +8,7 @@ table, and a failed write leaves the old table untouched.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -24,20 +25,29 @@ def database_location(spark: SparkSession, database: str) -> str:
     return spark.catalog.getDatabase(database).locationUri.rstrip("/")
 
 
-def replace_table(df: DataFrame, table: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(
+    df: DataFrame,
+    table: str,
+    partition_by: list[str] | None = None,
+    write: Callable[[DataFrame, str], None] | None = None,
+) -> DataFrame:
     """Store ``df`` as ``table``, replacing any old table of that name.
 
-    The rows go to a fresh version folder under the database; the catalog
-    entry is then dropped and recreated over that folder, a metadata-only
-    step.  Returns the stored table.
+    The rows go to a fresh version folder under the database (written by
+    ``write(df, folder)`` when given, for custom layouts); the catalog entry
+    is then dropped and recreated over that folder, a metadata-only step.
+    Returns the stored table.
     """
     spark = df.sparkSession
     db, name = _split(table)
     location = f"{database_location(spark, db)}/{name}/v-{uuid.uuid4().hex[:12]}"
-    writer = df.write.format("parquet").mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(location)
+    if write is not None:
+        write(df, location)
+    else:
+        writer = df.write.format("parquet").mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.save(location)
     spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
     create = f"CREATE TABLE {db}.{name} USING parquet LOCATION '{location}'"
     spark.sql(create)
