@@ -182,6 +182,18 @@ def fact_trips(green: DataFrame, yellow: DataFrame, zones: DataFrame) -> DataFra
     return joined.select(*FACT_TRIP_COLUMNS)
 
 
+def service_facts(staged: DataFrame, service_type: str, zones: DataFrame) -> DataFrame:
+    """Trip facts of one service: staged trips tagged ``service_type`` between known zones."""
+    joined = join_zones(
+        staged.withColumn("service_type", F.lit(service_type)),
+        known_zones(zones),
+        "pickup_locationid",
+        "dropoff_locationid",
+        {"borough": "borough", "zone": "zone"},
+    )
+    return joined.select(*FACT_TRIP_COLUMNS)
+
+
 def fact_fhv_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
     """Staged for-hire trips between zones of known boroughs, with both zones."""
     joined = join_zones(

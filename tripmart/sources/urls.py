@@ -8,49 +8,51 @@ expressions like any other delivered lines.
 
 from __future__ import annotations
 
-import gzip
-import io
-import urllib.request
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 LINES_SCHEMA = "source_file string, line_number bigint, line string"
-_BATCH_LINES = 65_536
-
-
-def _open(url: str):
-    raw = urllib.request.urlopen(url)
-    if url.endswith(".gz"):
-        return io.TextIOWrapper(gzip.GzipFile(fileobj=raw), encoding="utf-8", newline="")
-    return io.TextIOWrapper(raw, encoding="utf-8", newline="")
-
-
-def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows = batch.to_pydict()
-        for name, url in zip(rows["source_file"], rows["url"]):
-            names, numbers, texts = [], [], []
-            with _open(url) as stream:
-                for number, text in enumerate(stream, start=1):
-                    names.append(name)
-                    numbers.append(number)
-                    texts.append(text.rstrip("\r\n"))
-                    if len(texts) == _BATCH_LINES:
-                        yield pa.RecordBatch.from_pydict({"source_file": names, "line_number": numbers, "line": texts})
-                        names, numbers, texts = [], [], []
-            if texts:
-                yield pa.RecordBatch.from_pydict({"source_file": names, "line_number": numbers, "line": texts})
-
-
-def fetch_lines(urls: DataFrame, max_tasks: int | None = None) -> DataFrame:
+
+# Lines per Arrow batch handed back to Spark.
+BATCH_LINES = 65_536
+
+
+def fetch_lines(urls: DataFrame, max_tasks: int | None = None, batch_lines: int = BATCH_LINES) -> DataFrame:
     """Lines of every file in ``urls`` (columns ``source_file`` and ``url``).
 
     URLs are spread one per partition (up to ``max_tasks``), so each file is
-    fetched once, by one task, in parallel with the others.
+    fetched once, by one task, in parallel with the others.  The fetch
+    function is self-contained, so executors need only the standard library
+    and pyarrow.
     """
+
+    def fetch(batches):
+        import gzip
+        import io
+        import urllib.request
+
+        import pyarrow as pa
+
+        def emit(names, numbers, texts):
+            return pa.RecordBatch.from_pydict({"source_file": names, "line_number": numbers, "line": texts})
+
+        for batch in batches:
+            rows = batch.to_pydict()
+            for name, url in zip(rows["source_file"], rows["url"]):
+                raw = urllib.request.urlopen(url)
+                binary = gzip.GzipFile(fileobj=raw) if url.endswith(".gz") else raw
+                names, numbers, texts = [], [], []
+                with io.TextIOWrapper(binary, encoding="utf-8", newline="") as stream:
+                    for number, text in enumerate(stream, start=1):
+                        names.append(name)
+                        numbers.append(number)
+                        texts.append(text.rstrip("\r\n"))
+                        if len(texts) == batch_lines:
+                            yield emit(names, numbers, texts)
+                            names, numbers, texts = [], [], []
+                if texts:
+                    yield emit(names, numbers, texts)
+
     n = urls.count()
     limit = max_tasks or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = urls.select("source_file", "url").repartition(max(1, min(n, limit)), "url")
-    return spread.mapInArrow(_fetch, LINES_SCHEMA)
+    return spread.mapInArrow(fetch, LINES_SCHEMA)
