@@ -40,6 +40,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, lake_root: str, quarantine_roo
     """Parse one batch of whole delivered files into the lake and the quarantine."""
     for service, columns in SERVICE_COLUMNS.items():
         files = csv_lines.files_of(lines, service)
+        if files.isEmpty():
+            continue
         parsed = csv_lines.parse_lines(files, columns).withColumns(
             {
                 "service": file_service("source_file"),
@@ -80,21 +82,26 @@ def start(
     return writer.start()
 
 
+def _stored_keys(spark: SparkSession, roots: list[str]) -> DataFrame:
+    """Partition keys of every row stored under ``roots``; a root never written adds none."""
+    out = spark.createDataFrame([], "service string, year int, month int")
+    for root in roots:
+        try:
+            stored = spark.read.parquet(root)
+        except Exception as error:
+            if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
+                continue
+            raise
+        out = out.unionByName(stored.select(F.col("service").cast("string"), F.col("year").cast("int"), F.col("month").cast("int")))
+    return out
+
+
 def ingest_report(spark: SparkSession, lake_root: str, quarantine_root: str) -> DataFrame:
     """Per service-month: good rows in the lake and bad lines in the quarantine."""
     keys = ["service", "year", "month"]
-    parts = []
-    for service in SERVICE_COLUMNS:
-        try:
-            parts.append(spark.read.parquet(f"{lake_root}/{service}").select(*keys))
-        except Exception as error:
-            if "PATH_NOT_FOUND" not in str(error):
-                raise
-    good = parts[0]
-    for part in parts[1:]:
-        good = good.unionByName(part)
+    good = _stored_keys(spark, [f"{lake_root}/{service}" for service in SERVICE_COLUMNS])
     good = good.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
-    bad = spark.read.parquet(quarantine_root).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_bad"))
+    bad = _stored_keys(spark, [quarantine_root]).groupBy(*keys).agg(F.count(F.lit(1)).alias("n_bad"))
     return good.join(bad, keys, "full").select(
         *keys,
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
