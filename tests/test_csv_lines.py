@@ -97,3 +97,36 @@ def test_type_inference_matches_brute_force(spark):
     assert got == _brute_force_infer(files)
     drift = {(r.service, r.column_name): (list(r.types), r.n_files) for r in csv_lines.schema_drift(csv_lines.infer_types(_lines(spark, files))).collect()}
     assert drift == {("green", "x"): (["bigint", "double"], 2), ("green", "z"): (["bigint", "string"], 2), ("green", "y"): (["bigint", "double"], 2)}
+
+
+def test_files_read_back_as_the_same_numbered_lines(spark, tmp_path):
+    import gzip
+
+    from tripmart.sources.csv_files import read_lines
+
+    files = {
+        "green_tripdata_2019-01.csv.gz": [FHV_HEADER] + [f"B{i:05d},2019-01-01 00:00:00,,1,2,,B1" for i in range(500)],
+        "fhv_tripdata_2019-02.csv": [FHV_HEADER] + [f"B{i:05d},2019-02-01 00:00:00,,,,," for i in range(300)],
+    }
+    for name, lines in files.items():
+        opener = gzip.open if name.endswith(".gz") else open
+        with opener(tmp_path / name, "wt") as out:
+            out.write("\n".join(lines) + "\n")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        got = read_lines(spark, str(tmp_path)).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    by_file = {}
+    for r in got:
+        by_file.setdefault(r.source_file.rsplit("/", 1)[-1], []).append((r.line_number, r.line))
+    for name, lines in files.items():
+        assert sorted(by_file[name]) == [(i + 1, line) for i, line in enumerate(lines)]
+
+
+def test_sentinel_becomes_null_in_numeric_columns_only(spark):
+    from tripmart.operators.cleaning import sentinel_to_null
+
+    df = spark.createDataFrame([(-999999, -999999.0, "-999999", 5), (1, 2.0, "x", None)], "a bigint, b double, c string, d bigint")
+    got = sorted((tuple(r) for r in sentinel_to_null(df).collect()), key=lambda r: r[3] is None)
+    assert got == [(None, None, "-999999", 5), (1, 2.0, "x", None)]
