@@ -166,3 +166,43 @@ def batch_preview(df: DataFrame, rows: int = 2, batch: str = "source_file") -> D
     order = [c for c in df.columns if c != batch]
     w = Window.partitionBy(batch).orderBy(*order)
     return df.withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= rows).drop("_n")
+
+
+def trip_time_anomalies(trips: DataFrame) -> DataFrame:
+    """Per delivered file: trips ending before they start, lasting over a day, or missing a dropoff.
+
+    ``trips`` has columns ``source_file``, ``pickup`` and ``dropoff``.
+    """
+    pickup, dropoff = F.col("pickup"), F.col("dropoff")
+    return trips.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_if(dropoff < pickup).alias("n_reversed"),
+        F.count_if(dropoff > pickup + F.expr("INTERVAL 1 DAY")).alias("n_over_day"),
+        F.count_if(dropoff.isNull()).alias("n_no_dropoff"),
+    )
+
+
+def zone_pair_flows(facts: DataFrame) -> DataFrame:
+    """Trips and revenue per service, month and (pickup zone, dropoff zone) name pair."""
+    return facts.groupBy(
+        "service_type",
+        month_start("pickup_datetime").alias("pickup_month"),
+        "pickup_zone",
+        "dropoff_zone",
+    ).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.sum("total_amount").alias("total_amount"),
+    )
+
+
+def base_monthly_activity(trips: DataFrame, base: str = "dispatching_base_num", pickup: str = "pickup_datetime") -> DataFrame:
+    """Trips per base and pickup month, and the base's percentage of that month's trips.
+
+    The share divides by a per-month total taken over the already aggregated
+    rows (one per base), so no raw rows are gathered per month.
+    """
+    per_base = trips.groupBy(F.col(base).alias("base"), month_start(pickup).alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("n_trips")
+    )
+    month = Window.partitionBy("pickup_month")
+    return per_base.withColumn("pct_of_month", F.col("n_trips") * F.lit(100.0) / F.sum("n_trips").over(month))

@@ -161,3 +161,26 @@ def batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
         for row in questions.batch_preview(green).collect():
             log.info("preview %s", row)
     return questions.batch_profile(green)
+
+
+def trip_time_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per delivered file of every service: reversed, over-a-day and dropoff-less trips."""
+    parts = []
+    for service, table in (("yellow", YELLOW), ("green", GREEN), ("fhv", FHV)):
+        pickup, dropoff = TIME_COLUMNS[service]
+        parts.append(
+            read_table(spark, tables_dir, table).select(
+                "source_file", F.col(pickup).alias("pickup"), F.col(dropoff).alias("dropoff")
+            )
+        )
+    return questions.trip_time_anomalies(parts[0].unionByName(parts[1]).unionByName(parts[2]))
+
+
+def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per month and zone pair, from the trip fact."""
+    return questions.zone_pair_flows(build_fact_trips(spark, tables_dir))
+
+
+def fhv_base_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For-hire trips per dispatching base and pickup month, with the base's monthly share."""
+    return questions.base_monthly_activity(_fhv(spark, tables_dir))
