@@ -125,3 +125,14 @@ def test_seed_keeps_text_exactly(spark):
         out.write('"7","Northbank"," Gull Harbour ","Yellow Zone"\n')
     got = sorted(tuple(r) for r in load_zone_seed(spark, path).collect())
     assert got == [(7, "Northbank", " Gull Harbour ", "Yellow Zone"), (265, "Unknown", "NA", "N/A")]
+
+
+def test_day_layout_spreads_a_pile_of_identical_rows(spark):
+    copies = [("B1", dt.datetime(2019, 3, 5, 8, 0), "B9")] * 3000 + [("B2", dt.datetime(2019, 3, 6, 8, 0), "B8")] * 10
+    df = spark.createDataFrame(copies, "dispatching_base_num string, pickup_datetime timestamp_ntz, Affiliated_base_number string")
+    path = fresh_folder(spark, "layout")
+    write_day_clustered(df, path, tasks=8)
+    stored = spark.read.parquet(path)
+    assert stored.count() == 3010
+    files = [f for f in stored.inputFiles() if "pickup_date=2019-03-05" in f]
+    assert len(files) >= 4

@@ -3,8 +3,9 @@
 Rows are stored one folder per pickup date and sorted by affiliated base
 inside each file, so a date-range filter reads only its days' folders and
 Parquet statistics can skip row groups of other bases.  Range partitioning
-on (date, base, pickup time) spreads a crowded day, or even a crowded base
-within a day, over several tasks, so no single task writes a hot day alone.
+on (date, base, pickup time, row id) spreads a crowded day, a crowded base
+within a day, and even a pile of identical copies over several tasks, so no
+single task writes a hot group alone.
 """
 
 from __future__ import annotations
@@ -31,8 +32,11 @@ def write_day_clustered(
     """Write ``df`` partitioned by pickup date, sorted by ``cluster_by`` within each file."""
     dated = with_pickup_date(df, pickup)
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = dated.repartitionByRange(n, "pickup_date", cluster_by, pickup).sortWithinPartitions(
-        "pickup_date", cluster_by
+    laid_out = (
+        dated.withColumn("_row_id", F.monotonically_increasing_id())
+        .repartitionByRange(n, "pickup_date", cluster_by, pickup, "_row_id")
+        .sortWithinPartitions("pickup_date", cluster_by)
+        .drop("_row_id")
     )
     (
         laid_out.write.mode("overwrite")

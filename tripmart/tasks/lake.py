@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tripmart.functions import file_month, file_service, file_year
 from tripmart.operators.cleaning import clean_fhv, fill_missing_passengers, narrow_columns, whole_number_columns
-from tripmart.plans.questions import batch_profile
 from tripmart.schemas import SERVICE_COLUMNS
 from tripmart.sinks import lake
 from tripmart.sinks.layout import write_day_clustered
@@ -257,7 +256,3 @@ def narrow_integer_columns(spark: SparkSession, tables_dir: str, database: str |
     replace_table(narrow_columns(fhv, whole), f"{database}.fhv_narrowed")
     return report
 
-
-def profile_written_month(stored: DataFrame) -> DataFrame:
-    """Row count and column types of a written month."""
-    return batch_profile(stored.withColumn("source_file", F.lit("lake")))
