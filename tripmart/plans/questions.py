@@ -206,3 +206,40 @@ def base_monthly_activity(trips: DataFrame, base: str = "dispatching_base_num",
     )
     month = Window.partitionBy("pickup_month")
     return per_base.withColumn("pct_of_month", F.col("n_trips") * F.lit(100.0) / F.sum("n_trips").over(month))
+
+
+def month_over_month(mart: DataFrame) -> DataFrame:
+    """Each zone and service's monthly total revenue beside the previous calendar month's.
+
+    The previous value is NULL when the zone had no revenue row in the
+    month just before.  Windows run over the mart's few rows per zone.
+    """
+    series = Window.partitionBy("revenue_zone", "service_type").orderBy("revenue_month")
+    previous_month = F.lag("revenue_month").over(series)
+    previous_total = F.lag("revenue_monthly_total_amount").over(series)
+    adjacent = previous_month == F.add_months(F.col("revenue_month"), -1).cast("timestamp_ntz")
+    return mart.select(
+        "revenue_zone",
+        "service_type",
+        "revenue_month",
+        "revenue_monthly_total_amount",
+        F.when(adjacent, previous_total).alias("previous_month_total_amount"),
+    ).withColumn("change", F.col("revenue_monthly_total_amount") - F.col("previous_month_total_amount"))
+
+
+def late_arrivals(trips: DataFrame) -> DataFrame:
+    """Per service and pickup month: trips and revenue delivered in a later month's file.
+
+    ``trips`` has ``service``, ``source_file``, ``pickup`` and ``total_amount``.
+    """
+    pickup_month = month_start("pickup")
+    file_start = F.make_timestamp_ntz(
+        file_year("source_file"), file_month("source_file"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
+    )
+    late = file_start > pickup_month
+    return trips.groupBy("service", pickup_month.alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_if(late).alias("n_late"),
+        F.sum("total_amount").alias("total_amount"),
+        F.coalesce(F.sum(F.when(late, F.col("total_amount"))), F.lit(0.0)).alias("late_total_amount"),
+    )

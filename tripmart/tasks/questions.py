@@ -184,3 +184,21 @@ def zone_pair_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fhv_base_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For-hire trips per dispatching base and pickup month, with the base's monthly share."""
     return questions.base_monthly_activity(_fhv(spark, tables_dir))
+
+
+def zone_revenue_month_over_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly zone revenue beside the previous month's, from the revenue mart."""
+    return questions.month_over_month(models.monthly_zone_revenue(build_fact_trips(spark, tables_dir)))
+
+
+def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per taxi service and pickup month: how many trips and how much revenue arrived in later files."""
+    parts = []
+    for service, table in (("green", GREEN), ("yellow", YELLOW)):
+        pickup = TIME_COLUMNS[service][0]
+        parts.append(
+            read_table(spark, tables_dir, table).select(
+                F.lit(service).alias("service"), "source_file", F.col(pickup).alias("pickup"), "total_amount"
+            )
+        )
+    return questions.late_arrivals(parts[0].unionByName(parts[1]))
