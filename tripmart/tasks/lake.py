@@ -8,7 +8,8 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripmart.functions import file_month, file_service, file_year
+from tripmart.functions import file_month, file_year
+from tripmart.plans import backfill
 from tripmart.operators.cleaning import clean_fhv, fill_missing_passengers, narrow_columns, whole_number_columns
 from tripmart.schemas import SERVICE_COLUMNS
 from tripmart.sinks import lake
@@ -99,47 +100,15 @@ def lake_month_scan(spark: SparkSession, tables_dir: str, month: tuple = SCAN_MO
 
 
 def backfill_resume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Restart monthly lake loads: load the months no run finished, report every requested month.
-
-    A requested month is a valid month (1-12) of a lake-loading run.  It is
-    finished when any such run of that service and year lists it as done.
-    Only unfinished months are (re)written; rewriting replaces a month, so
-    running again after a stop leaves each month in the lake exactly once.
-    """
+    """Restart monthly lake loads: load the months no run finished, report every requested month."""
     root = root or fresh_folder(spark, "lake")
-    requests = read_table(spark, tables_dir, "backfill_requests").where(
-        F.col("flow_name").isin("web_to_lake", "fhv_web_to_lake")
-    )
-    requested = (
-        requests.select("service", "year", F.explode("months").alias("month"))
-        .where(F.col("month").between(1, 12))
-        .distinct()
-    )
-    done = (
-        requests.where(F.col("months_done").isNotNull())
-        .select("service", "year", F.explode("months_done").alias("month"))
-        .distinct()
-        .withColumn("finished", F.lit(True))
-    )
-    status = requested.join(done, ["service", "year", "month"], "left").select(
-        "service", "year", "month", F.col("finished").isNull().alias("was_pending")
-    ).persist()
-    counts = []
-    for service, table in SERVICE_TABLES.items():
-        rows = read_table(spark, tables_dir, table).withColumns(
-            {"service": file_service("source_file"), "year": file_year("source_file").cast("bigint"),
-             "month": file_month("source_file").cast("bigint")}
-        )
-        rows = rows.where(F.col("service") == service)
-        pending = status.where(F.col("was_pending") & (F.col("service") == service)).select("service", "year", "month")
-        to_load = rows.join(pending, ["service", "year", "month"], "left_semi")
-        lake.write_months(to_load, f"{root}/{service}", lake.TAXI_PARTITIONS)
-        counts.append(rows.groupBy("service", "year", "month").agg(F.count(F.lit(1)).alias("n_rows")))
-    all_counts = counts[0].unionByName(counts[1]).unionByName(counts[2])
-    report = status.join(all_counts, ["service", "year", "month"], "left").select(
-        "service", "year", "month", "was_pending", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
-    )
-    return report
+    status = backfill.month_status(read_table(spark, tables_dir, "backfill_requests")).persist()
+    trips = {service: read_table(spark, tables_dir, table) for service, table in SERVICE_TABLES.items()}
+    backfill.load_pending(status, trips, root)
+    result = backfill.report(status, trips).persist()
+    result.count()
+    status.unpersist()
+    return result
 
 
 # ---------------------------------------------------------------- catalog tables
