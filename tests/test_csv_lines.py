@@ -19,6 +19,7 @@ def _lines(spark, files: dict[str, list[str]]):
 
 
 def test_header_binds_by_name_and_bad_lines_are_left_out(spark):
+    # Made-up delivered lines, some deliberately broken for the test.
     files = {
         "d/fhv/fhv_tripdata_2019-01.csv.gz": [
             FHV_HEADER,
@@ -62,6 +63,7 @@ def test_quoted_field_with_comma_stays_one_field(spark):
 
 
 def test_fractional_location_id_fails_the_cleaning(spark):
+    # A made-up line with a deliberately fractional zone id.
     files = {"d/fhv_tripdata_2019-01.csv.gz": [FHV_HEADER, "B1,2019-01-01 00:00:01,2019-01-01 00:10:00,2.5,,,"]}
     with pytest.raises(Exception, match="not a whole number"):
         clean_fhv(csv_lines.read_service(_lines(spark, files), "fhv")).collect()

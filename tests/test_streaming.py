@@ -82,6 +82,7 @@ def test_streamed_mart_equals_batch_mart_with_late_and_colliding_rows(spark):
 def test_csv_stream_quarantines_bad_lines_and_resumes(spark):
     base = fresh_folder(spark, "csv-stream")
     landing, out, bad, checkpoint = (f"{base}/{k}" for k in ("landing", "lake", "bad", "checkpoint"))
+    # Made-up delivered files with deliberately broken lines.
     header = "dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number"
     files = {
         "d/fhv/fhv_tripdata_2019-01.csv.gz": [header, "B1,2019-01-01 00:00:00,,1,2,,B1", "B2,2019-02-30 00:00:00,,1,2,,B2", header],

@@ -1,4 +1,4 @@
-"""Reference SQL shipped beside the jobs, used to cross-check their results."""
+"""Check SQL shipped beside the jobs: an independent statement of each job's result."""
 
 from __future__ import annotations
 
@@ -7,8 +7,8 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Map each job name that has reference SQL to that SQL text.
+def check_sql() -> dict[str, str]:
+    """Map each job name that has check SQL to that SQL text.
 
     The SQL reads the stored tables as views named after them and states the
     job's result independently of its Spark plan.
