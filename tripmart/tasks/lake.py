@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import file_month, file_year
@@ -84,10 +84,10 @@ def csv_to_lake(spark: SparkSession, tables_dir: str, root: str | None = None, m
     lines = read_table(spark, tables_dir, CSV_LINES)
     rows = csv_lines.read_service(lines, service, year, mon).drop("line_number")
     rows = lake.with_file_month(rows, service).drop("source_file")
-    lake.write_months(rows, root)
+    written = Observation("written")
+    lake.write_months(rows.observe(written, F.count(F.lit(1)).alias("rows")), root)
     stored = lake.read_month(spark, root, service, year, mon)
-    if log.isEnabledFor(logging.INFO):
-        log.info("%s %d-%02d: %d rows, types %s", service, year, mon, stored.count(), stored.dtypes)
+    log.info("%s %d-%02d: %s rows written, types %s", service, year, mon, written.get["rows"], stored.dtypes)
     names = [c for c, _ in SERVICE_COLUMNS[service]]
     return stored.select(*names, "service", "year", "month")
 
@@ -150,12 +150,14 @@ def lake_clean_to_table(
     rows = read_table(spark, tables_dir, SERVICE_TABLES[service]).where(
         F.col("source_file") == monthly_file_name(service, year, mon)
     )
-    before = rows.agg(F.count_if(F.col("passenger_count").isNull()).alias("missing"))
-    cleaned = fill_missing_passengers(rows)
+    before, after = Observation("before"), Observation("after")
+    missing = F.count_if(F.col("passenger_count").isNull()).alias("missing_passengers")
+    cleaned = fill_missing_passengers(rows.observe(before, missing)).observe(after, missing)
     table = append_table(cleaned, f"{database}.{service}_clean")
-    if log.isEnabledFor(logging.INFO):
-        after = table.agg(F.count_if(F.col("passenger_count").isNull())).first()[0]
-        log.info("missing passenger counts: %d before, %d after", before.first()[0], after)
+    log.info(
+        "missing passenger counts: %s before, %s after",
+        before.get["missing_passengers"], after.get["missing_passengers"],
+    )
     return table
 
 
