@@ -69,7 +69,6 @@ def start(
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Stream one service's landed trips into the mart stored under ``root``."""
-    zones = zones.persist()
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: update_months(df, bid, service, zones, f"{root}/{service}/raw", f"{root}/{service}/mart")

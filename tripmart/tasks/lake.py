@@ -102,13 +102,10 @@ def lake_month_scan(spark: SparkSession, tables_dir: str, month: tuple = SCAN_MO
 def backfill_resume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Restart monthly lake loads: load the months no run finished, report every requested month."""
     root = root or fresh_folder(spark, "lake")
-    status = backfill.month_status(read_table(spark, tables_dir, "backfill_requests")).persist()
+    status = backfill.month_status(read_table(spark, tables_dir, "backfill_requests"))
     trips = {service: read_table(spark, tables_dir, table) for service, table in SERVICE_TABLES.items()}
     backfill.load_pending(status, trips, root)
-    result = backfill.report(status, trips).persist()
-    result.count()
-    status.unpersist()
-    return result
+    return backfill.report(status, trips)
 
 
 # ---------------------------------------------------------------- catalog tables
@@ -135,10 +132,9 @@ def lake_to_table(
     report = wanted.join(per_month, ["year", "month"], "left").select(
         "year", "month", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
     )
-    result = report.persist()
-    result.count()
+    processed = report.collect()
     rows.unpersist()
-    return result
+    return spark.createDataFrame(processed, report.schema)
 
 
 def lake_clean_to_table(
