@@ -136,3 +136,17 @@ def test_day_layout_spreads_a_pile_of_identical_rows(spark):
     assert stored.count() == 3010
     files = [f for f in stored.inputFiles() if "pickup_date=2019-03-05" in f]
     assert len(files) >= 4
+
+
+def test_each_url_gets_its_own_task(spark):
+    from pyspark.sql.functions import spark_partition_id
+
+    folder = tempfile.mkdtemp(prefix="tripmart-urls-")
+    names = [f"f{i}.csv" for i in range(6)]
+    for name in names:
+        with open(os.path.join(folder, name), "w") as out:
+            out.write("h\n1\n")
+    urls = spark.createDataFrame([(n, "file://" + os.path.join(folder, n)) for n in names], "source_file string, url string")
+    fetched = fetch_lines(urls, max_tasks=6).withColumn("task", spark_partition_id())
+    tasks = {r.source_file: r.task for r in fetched.collect()}
+    assert len(set(tasks.values())) == 6

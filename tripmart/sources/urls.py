@@ -19,8 +19,9 @@ BATCH_LINES = 65_536
 def fetch_lines(urls: DataFrame, max_tasks: int | None = None, batch_lines: int = BATCH_LINES) -> DataFrame:
     """Lines of every file in ``urls`` (columns ``source_file`` and ``url``).
 
-    URLs are spread one per partition (up to ``max_tasks``), so each file is
-    fetched once, by one task, in parallel with the others.  The fetch
+    URLs are range-partitioned into as many partitions as there are URLs (up
+    to ``max_tasks``), so each file is fetched once, by its own task, in
+    parallel with the others.  The fetch
     function is self-contained, so executors need only the standard library
     and pyarrow.
     """
@@ -54,5 +55,5 @@ def fetch_lines(urls: DataFrame, max_tasks: int | None = None, batch_lines: int
 
     n = urls.count()
     limit = max_tasks or int(urls.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = urls.select("source_file", "url").repartition(max(1, min(n, limit)), "url")
+    spread = urls.select("source_file", "url").repartitionByRange(max(1, min(n, limit)), "url")
     return spread.mapInArrow(fetch, LINES_SCHEMA)
