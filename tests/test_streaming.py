@@ -97,3 +97,34 @@ def test_csv_stream_quarantines_bad_lines_and_resumes(spark):
     assert report == {("fhv", 2019, 1): (1, 2), ("fhv", 2019, 2): (1, 1)}
     quarantined = sorted((r.source_file[-10:-7], r.line_number) for r in spark.read.parquet(bad).collect())
     assert quarantined == [("-01", 3), ("-01", 4), ("-02", 3)]
+
+
+def test_a_bucket_emptied_by_a_new_survivor_is_replaced(spark):
+    base = fresh_folder(spark, "mart-empty")
+    landing, root, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    z = models.dim_zones(zones(spark))
+    first = [green_row(DOLocationID=8, lpep_dropoff_datetime=T(2019, 1, 15, 2, 0))]
+    # Same key, ranked first by its earlier dropoff, and ending in an Unknown zone.
+    second = [green_row(DOLocationID=264, lpep_dropoff_datetime=T(2019, 1, 15, 1, 10))]
+    for i, rows in enumerate((first, second)):
+        df = green(spark, rows)
+        _land(df, landing, f"d{i}")
+        _run(zone_revenue.start(spark, "green", landing, df.schema, z, root, checkpoint))
+    assert zone_revenue.current_mart(spark, root, ["green"]).count() == 0
+
+
+def test_many_buckets_give_the_same_mart(spark):
+    base = fresh_folder(spark, "mart-buckets")
+    landing, root, checkpoint = f"{base}/landing", f"{base}/out", f"{base}/checkpoint"
+    z = models.dim_zones(zones(spark))
+    rows = [green_row(VendorID=v, lpep_pickup_datetime=T(2019, m, d, 8), DOLocationID=8 + (d % 2)) for v in (1, 2) for m in (1, 2) for d in (1, 2, 3)]
+    rows.append(green_row(total_amount=1.0, lpep_dropoff_datetime=T(2019, 1, 15, 1, 3)))
+    for i, part in enumerate((rows[:5], rows[5:])):
+        df = green(spark, part)
+        _land(df, landing, f"d{i}")
+        _run(zone_revenue.start(spark, "green", landing, df.schema, z, root, checkpoint, buckets=8))
+    batch = models.monthly_zone_revenue(models.service_facts(models.stage_trips(green(spark, rows), "green"), "Green", z))
+    assert _sorted(zone_revenue.current_mart(spark, root, ["green"])) == _sorted(batch)
+    assert zone_revenue.buckets_for(1) == 1
+    assert zone_revenue.buckets_for(64 * 1024**3) == 32
+    assert zone_revenue.buckets_for(100 * 1024**4) == 4096

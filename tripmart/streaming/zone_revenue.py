@@ -1,12 +1,14 @@
 """The monthly zone revenue mart kept current as taxi trips stream in.
 
-Each micro-batch stores its raw trips by service and pickup month (keyed by
-batch id, so a replay rewrites rather than adds), then recomputes the mart
-only for the months the batch touched, from every stored row of those
-months.  A trip's month is fixed by its pickup, and so are its duplicates',
-so recomputing a whole month gives exactly the batch mart's rows for it,
-however late or out of order its rows arrived.  The mart is stored by
-service and month and each recompute replaces just those partitions.
+Raw trips are stored by pickup month and by a hash bucket of their
+deduplication key (vendor, pickup time), keyed by batch id so a replayed
+batch rewrites rather than adds.  For every (month, bucket) a batch touches,
+the trips stored there (read from those folders only, never by listing the
+whole store) are deduplicated and aggregated again into partial
+mart rows (sums and counts) for that bucket; the mart is the sum of the
+partials.  Duplicates of a trip share a month and a bucket, so each partial
+is exact however late or out of order its rows arrived, and a batch of late
+rows re-reads only the buckets it touched rather than whole months.
 """
 
 from __future__ import annotations
@@ -15,45 +17,133 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tripmart.functions import month_start
 from tripmart.plans import models
 from tripmart.schemas import TIME_COLUMNS
 
-# Landing files of raw trips taken per micro-batch.
+# Landing files of raw trips taken per micro-batch, key buckets per month by
+# default, and the raw bytes a bucket should hold when sized from the data.
 FILES_PER_BATCH = 2
+BUCKETS = 1
+BUCKET_TARGET_BYTES = 2 * 1024**3
 
 SERVICE_TYPES = {"green": "Green", "yellow": "Yellow"}
 
+# Mart column of each summed money column.
+REVENUE_COLUMNS = {
+    "fare_amount": "revenue_monthly_fare",
+    "extra": "revenue_monthly_extra",
+    "mta_tax": "revenue_monthly_mta_tax",
+    "tip_amount": "revenue_monthly_tip_amount",
+    "tolls_amount": "revenue_monthly_tolls_amount",
+    "improvement_surcharge": "revenue_monthly_improvement_surcharge",
+    "total_amount": "revenue_monthly_total_amount",
+    "congestion_surcharge": "revenue_monthly_congestion_surcharge",
+}
+GROUP = ["revenue_zone", "revenue_month", "service_type"]
+PARTS = ["month_id", "bucket"]
+
+
+def buckets_for(month_bytes: int, target: int = BUCKET_TARGET_BYTES) -> int:
+    """Key buckets per month so each holds about ``target`` bytes of raw trips (1 to 4096).
+
+    More buckets mean late rows re-read less, but every micro-batch writes
+    one file per touched bucket, so small months want few buckets.
+    """
+    return max(1, min(4096, -(-month_bytes // target)))
+
 
 def month_id(ts: str):
     """Month of a wall-clock time as the integer yyyymm, a zone-free partition key."""
     return F.year(ts) * 100 + F.month(ts)
 
 
-def update_months(
-    batch: DataFrame, batch_id: int, service: str, zones: DataFrame, raw_root: str, mart_root: str
+def key_bucket(vendor: str, pickup: str, buckets: int = BUCKETS):
+    """Bucket of a trip's deduplication key (vendor, pickup time)."""
+    return F.pmod(F.xxhash64(F.col(vendor).cast("bigint"), F.col(pickup)), F.lit(buckets)).cast("int")
+
+
+def partial_mart(facts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
+    """Per (month, bucket) and mart group: money sums, trip count, and sums and counts for the averages."""
+    keyed = facts.withColumns(
+        {"month_id": month_id("pickup_datetime"), "bucket": key_bucket("vendorid", "pickup_datetime", buckets)}
+    )
+    return keyed.groupBy(
+        *PARTS,
+        F.col("pickup_zone").alias("revenue_zone"),
+        month_start("pickup_datetime").alias("revenue_month"),
+        "service_type",
+    ).agg(
+        *[F.sum(src).alias(dst) for src, dst in REVENUE_COLUMNS.items()],
+        F.count(F.lit(1)).alias("total_monthly_trips"),
+        F.sum("passenger_count").alias("_passengers"),
+        F.count("passenger_count").alias("_passenger_rows"),
+        F.sum("trip_distance").alias("_distance"),
+        F.count("trip_distance").alias("_distance_rows"),
+    ).withColumn("_marker", F.lit(False))
+
+
+def combine_partials(partials: DataFrame) -> DataFrame:
+    """The mart from partial rows: sums add up and averages are sums over counts."""
+    combined = partials.where(~F.col("_marker")).groupBy(*GROUP).agg(
+        *[F.sum(c).alias(c) for c in REVENUE_COLUMNS.values()],
+        F.sum("total_monthly_trips").cast("bigint").alias("total_monthly_trips"),
+        F.sum("_passengers").alias("_passengers"),
+        F.sum("_passenger_rows").alias("_passenger_rows"),
+        F.sum("_distance").alias("_distance"),
+        F.sum("_distance_rows").alias("_distance_rows"),
+    )
+    return combined.select(
+        *GROUP,
+        *REVENUE_COLUMNS.values(),
+        "total_monthly_trips",
+        (F.col("_passengers") / F.nullif(F.col("_passenger_rows"), F.lit(0))).cast("double").alias("avg_montly_passenger_count"),
+        (F.col("_distance") / F.nullif(F.col("_distance_rows"), F.lit(0))).cast("double").alias("avg_montly_trip_distance"),
+    )
+
+
+def update_buckets(
+    batch: DataFrame,
+    batch_id: int,
+    service: str,
+    zones: DataFrame,
+    raw_root: str,
+    partial_root: str,
+    buckets: int = BUCKETS,
 ) -> None:
-    """Store one batch of raw trips and recompute the mart months it touched."""
+    """Store one batch of raw trips and recompute the partial mart of every bucket it touched.
+
+    Each touched bucket also gets a marker row, so a bucket whose trips all
+    left the mart (a new survivor in an unknown zone) is still replaced.
+    """
     spark = batch.sparkSession
     pickup = TIME_COLUMNS[service][0]
-    raw = batch.withColumns({"month_id": month_id(pickup), "ingest_batch": F.lit(batch_id)})
+    raw = batch.withColumns(
+        {"month_id": month_id(pickup), "bucket": key_bucket("VendorID", pickup, buckets), "ingest_batch": F.lit(batch_id)}
+    )
     (
         raw.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_id", "ingest_batch")
+        .partitionBy(*PARTS, "ingest_batch")
         .parquet(raw_root)
     )
-    touched = [r.month_id for r in raw.select("month_id").distinct().collect()]
+    touched = [tuple(r) for r in raw.select(*PARTS).distinct().collect()]
     if not touched:
         return
-    stored = spark.read.parquet(raw_root).where(F.col("month_id").isin(touched))
-    stored = stored.drop("month_id", "ingest_batch")
+    touched_df = spark.createDataFrame(touched, "month_id int, bucket int")
+    folders = [f"{raw_root}/month_id={m}/bucket={b}" for m, b in touched]
+    stored = spark.read.option("basePath", raw_root).parquet(*folders).drop(*PARTS, "ingest_batch")
     facts = models.service_facts(models.stage_trips(stored, service), SERVICE_TYPES[service], zones)
-    mart = models.monthly_zone_revenue(facts).withColumn("month_id", month_id("revenue_month"))
+    partial = partial_mart(facts, buckets)
+    markers = touched_df.select(
+        *PARTS, *[F.lit(None).cast(f.dataType).alias(f.name) for f in partial.schema.fields if f.name not in PARTS]
+    ).withColumn("_marker", F.lit(True))
     (
-        mart.write.mode("overwrite")
+        partial.unionByName(markers)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month_id")
-        .parquet(mart_root)
+        .partitionBy(*PARTS)
+        .parquet(partial_root)
     )
 
 
@@ -67,11 +157,14 @@ def start(
     checkpoint: str,
     available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
-    """Stream one service's landed trips into the mart stored under ``root``."""
+    """Stream one service's landed trips into the partial mart stored under ``root``."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = stream.writeStream.foreachBatch(
-        lambda df, bid: update_months(df, bid, service, zones, f"{root}/{service}/raw", f"{root}/{service}/mart")
+        lambda df, bid: update_buckets(
+            df, bid, service, zones, f"{root}/{service}/raw", f"{root}/{service}/partial", buckets
+        )
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -79,8 +172,8 @@ def start(
 
 def current_mart(spark: SparkSession, root: str, services: list[str] = ("green", "yellow")) -> DataFrame:
     """The mart as of the last finished micro-batch of every service."""
-    parts = [spark.read.parquet(f"{root}/{s}/mart").drop("month_id") for s in services]
-    out = parts[0]
+    parts = [spark.read.parquet(f"{root}/{s}/partial") for s in services]
+    partials = parts[0]
     for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+        partials = partials.unionByName(part)
+    return combine_partials(partials)
