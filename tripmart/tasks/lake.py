@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tripmart.functions import file_month, file_year
-from tripmart.plans import backfill
 from tripmart.operators.cleaning import clean_fhv, fill_missing_passengers, narrow_columns, whole_number_columns
+from tripmart.plans import backfill
 from tripmart.schemas import SERVICE_COLUMNS
 from tripmart.sinks import lake
 from tripmart.sinks.layout import write_day_clustered
@@ -74,7 +74,7 @@ def fhv_backfill(spark: SparkSession, tables_dir: str, root: str | None = None)
     rows = clean_fhv(lake.with_file_month(read_table(spark, tables_dir, FHV))).drop("source_file")
     lake.write_months(rows, root, lake.FHV_PARTITIONS)
     stored = lake.read_lake(spark, root)
-    return stored.select(*[c for c in rows.columns])
+    return stored.select(*rows.columns)
 
 
 def csv_to_lake(spark: SparkSession, tables_dir: str, root: str | None = None, month: tuple = CSV_MONTH) -> DataFrame:
