@@ -19,7 +19,7 @@ def test_every_layout_gives_the_same_bases(spark, odd_tables):
     db = fresh_database(spark)
     external = lake.external_fhv_table(spark, odd_tables, db)
     plain = replace_table(read_table(spark, odd_tables, FHV), f"{db}.plain")
-    by_day = lake._day_clustered_table(spark, odd_tables, db)
+    by_day = lake.day_clustered_table(spark, odd_tables, db)
 
     def bases(df):
         return sorted((r[0] is None, r[0] or "") for r in distinct_values(df, "Affiliated_base_number").collect())

@@ -169,7 +169,8 @@ def external_fhv_table(spark: SparkSession, tables_dir: str, database: str | Non
     return external_table(spark, f"{database}.fhv_external", table_path(tables_dir, FHV))
 
 
-def _day_clustered_table(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:
+def day_clustered_table(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:
+    """Store the for-hire trips in ``database`` by pickup day, clustered by affiliated base."""
     return replace_table(
         read_table(spark, tables_dir, FHV),
         f"{database}.fhv_by_day",
@@ -181,7 +182,7 @@ def _day_clustered_table(spark: SparkSession, tables_dir: str, database: str) ->
 def table_partition_cluster(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Store for-hire trips by pickup day, clustered by affiliated base; rows per day."""
     database = database or fresh_database(spark)
-    table = _day_clustered_table(spark, tables_dir, database)
+    table = day_clustered_table(spark, tables_dir, database)
     return table.groupBy("pickup_date").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
@@ -197,7 +198,7 @@ def bases_in_range(table: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
 def fhv_bases_in_range(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Distinct affiliated bases of March 2019 pickups from the day-partitioned table."""
     database = database or fresh_database(spark)
-    table = _day_clustered_table(spark, tables_dir, database)
+    table = day_clustered_table(spark, tables_dir, database)
     return bases_in_range(table, RANGE_START, RANGE_END)
 
 
@@ -206,7 +207,7 @@ def fhv_lake_tables(spark: SparkSession, tables_dir: str, database: str | None =
     database = database or fresh_database(spark)
     external = external_fhv_table(spark, tables_dir, database)
     plain = replace_table(read_table(spark, tables_dir, FHV), f"{database}.fhv_plain")
-    by_day = _day_clustered_table(spark, tables_dir, database)
+    by_day = day_clustered_table(spark, tables_dir, database)
     parts = [
         t.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
         for name, t in (("external", external), ("plain", plain), ("partitioned", by_day))
