@@ -129,3 +129,15 @@ def test_build_fails_on_error_severity_failures(spark):
     statuses = {(r.model, r.column_name, r.test_name): r.status for r in built.quality.collect()}
     assert statuses[("stg_green_tripdata", "dropoff_locationid", "relationships")] == "error"
     assert statuses[("stg_yellow_tripdata", "tripid", "unique")] == "pass"
+
+
+def test_dedup_limits_each_key_before_the_shuffle_and_survives_a_hot_key(spark):
+    hot = [green_row(total_amount=float(i)) for i in range(3000)]
+    cold = [green_row(VendorID=1, lpep_pickup_datetime=dt.datetime(2019, 1, 1, 0, 0, i)) for i in range(50)]
+    staged = models.stage_trips(green(spark, hot + cold).repartition(8), "green")
+    plan = staged._jdf.queryExecution().executedPlan().toString()
+    before_shuffle = plan.split("Exchange hashpartitioning")[1]
+    assert "WindowGroupLimit" in before_shuffle
+    rows = staged.collect()
+    assert len(rows) == 51
+    assert min(r.total_amount for r in rows if r.vendorid == 2) == Decimal("0E-9")
