@@ -224,3 +224,61 @@ def narrow_integer_columns(spark: SparkSession, tables_dir: str, database: str |
     replace_table(narrow_columns(fhv, whole), f"{database}.fhv_narrowed")
     return report
 
+
+
+# ---------------------------------------------------------------- end-to-end flows
+
+
+def web_to_lake(
+    urls: DataFrame, service: str, root: str, sentinel: float | None = None
+) -> DataFrame:
+    """Fetch monthly CSV files from ``urls`` (``source_file``, ``url``) into the lake; rows per month.
+
+    Each file is fetched once by one executor, parsed by header name with
+    the service's declared types (for-hire location ids become integers, a
+    fractional id fails the job), optionally has a numeric sentinel turned
+    into NULL, and lands in the month its file name states, replacing only
+    that month.
+    """
+    from tripmart.operators.cleaning import sentinel_to_null
+    from tripmart.tasks.ingest import fetch_and_read
+
+    spark = urls.sparkSession
+    rows = fetch_and_read(urls, service).drop("line_number")
+    if service == "fhv":
+        rows = clean_fhv(rows)
+    if sentinel is not None:
+        rows = sentinel_to_null(rows, sentinel)
+    rows = lake.with_file_month(rows, service)
+    lake.write_months(rows, root)
+    return lake.partition_counts(spark, root, rows)
+
+
+def lake_months_to_table(
+    spark: SparkSession,
+    root: str,
+    service: str,
+    months: list[tuple[int, int]],
+    table: str,
+    fill_passengers: bool = False,
+) -> DataFrame:
+    """Append lake months of one service to ``table`` in bounded batches; rows per requested month.
+
+    Only the requested month folders are read.  With ``fill_passengers`` a
+    missing passenger count is stored as 0.  A requested month the lake
+    lacks reports 0 rows.
+    """
+    stored = lake.read_lake(spark, root).where(F.col("service") == service)
+    wanted = spark.createDataFrame(months, "year int, month int")
+    rows = stored.join(F.broadcast(wanted), ["year", "month"], "left_semi")
+    if fill_passengers:
+        rows = fill_missing_passengers(rows)
+    rows = rows.persist()
+    append_table(rows.drop("service", "year", "month"), table)
+    per_month = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
+    report = wanted.join(per_month, ["year", "month"], "left").select(
+        "year", "month", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
+    )
+    processed = report.collect()
+    rows.unpersist()
+    return spark.createDataFrame(processed, report.schema)
