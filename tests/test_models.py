@@ -141,3 +141,16 @@ def test_dedup_limits_each_key_before_the_shuffle_and_survives_a_hot_key(spark):
     rows = staged.collect()
     assert len(rows) == 51
     assert min(r.total_amount for r in rows if r.vendorid == 2) == Decimal("0E-9")
+
+
+def test_one_pass_report_counts_equal_the_check_functions(spark, odd_tables):
+    from tripmart.operators.quality import quality_report
+    from tripmart.sources.tables import GREEN, YELLOW, ZONES, read_table
+
+    green_staged = models.stage_trips(read_table(spark, odd_tables, GREEN), "green")
+    yellow_staged = models.stage_trips(read_table(spark, odd_tables, YELLOW), "yellow")
+    lookup = read_table(spark, odd_tables, ZONES)
+    mart = models.monthly_zone_revenue(models.fact_trips(green_staged, yellow_staged, models.dim_zones(lookup)))
+    fast = {tuple(r)[:3]: tuple(r)[3:] for r in warehouse.project_quality_report(green_staged, yellow_staged, lookup, mart).collect()}
+    plain = {tuple(r)[:3]: tuple(r)[3:] for r in quality_report(warehouse.project_tests(green_staged, yellow_staged, lookup, mart)).collect()}
+    assert fast == plain and len(fast) == 11

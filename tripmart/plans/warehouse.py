@@ -22,9 +22,9 @@ from tripmart.operators.quality import (
     check_relationships,
     check_unique,
     enforce,
-    quality_report,
 )
 from tripmart.plans import models
+from tripmart.workspace import broadcast_if_small
 
 ACCEPTED_PAYMENT_TYPES = sorted(PAYMENT_TYPE_DESCRIPTIONS)
 
@@ -63,6 +63,83 @@ def project_tests(green: DataFrame, yellow: DataFrame, lookup: DataFrame, mart:
     )
 
 
+def staging_test_counts(
+    model: str, staged: DataFrame, lookup: DataFrame, dropoff_severity: str
+) -> DataFrame:
+    """Failure counts of a staged model's five tests in two passes over its rows.
+
+    ``not_null``, both ``relationships`` tests and ``accepted_values`` share
+    one aggregation (the zone ids are broadcast and joined to both ends);
+    ``unique`` needs its own grouping by trip key.  The counts equal the
+    row counts of the matching check functions.
+    """
+    ids = broadcast_if_small(lookup.select(F.col("locationid").alias("_zone")).distinct())
+    flagged = staged.join(
+        ids.select(F.col("_zone").alias("_pickup_zone")), F.col("pickup_locationid") == F.col("_pickup_zone"), "left"
+    ).join(
+        ids.select(F.col("_zone").alias("_dropoff_zone")), F.col("dropoff_locationid") == F.col("_dropoff_zone"), "left"
+    )
+    payment = F.col("payment_type")
+    bad_payment = F.when(payment.isNotNull() & ~payment.isin(ACCEPTED_PAYMENT_TYPES), payment)
+    counts = flagged.agg(
+        F.count_if(F.col("tripid").isNull()).alias("not_null"),
+        F.count_if(F.col("pickup_locationid").isNotNull() & F.col("_pickup_zone").isNull()).alias("pickup"),
+        F.count_if(F.col("dropoff_locationid").isNotNull() & F.col("_dropoff_zone").isNull()).alias("dropoff"),
+        F.count_distinct(bad_payment).alias("accepted"),
+    )
+    rows = [
+        ("not_null", "tripid", "warn", "not_null"),
+        ("relationships", "pickup_locationid", "warn", "pickup"),
+        ("relationships", "dropoff_locationid", dropoff_severity, "dropoff"),
+        ("accepted_values", "payment_type", "warn", "accepted"),
+    ]
+    one_pass = counts.select(
+        F.explode(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(test).alias("test_name"),
+                        F.lit(model).alias("model"),
+                        F.lit(column).alias("column_name"),
+                        F.lit(severity).alias("severity"),
+                        F.col(count).alias("n_failures"),
+                    )
+                    for test, column, severity, count in rows
+                ]
+            )
+        ).alias("t")
+    ).select("t.*")
+    unique = check_unique(staged, "tripid").agg(F.count(F.lit(1)).alias("n_failures")).select(
+        F.lit("unique").alias("test_name"),
+        F.lit(model).alias("model"),
+        F.lit("tripid").alias("column_name"),
+        F.lit("warn").alias("severity"),
+        "n_failures",
+    )
+    return unique.unionByName(one_pass)
+
+
+def project_quality_report(green: DataFrame, yellow: DataFrame, lookup: DataFrame, mart: DataFrame) -> DataFrame:
+    """The eleven data tests graded as pass, warn or error, computed in five passes."""
+    mart_test = check_not_null(mart, "revenue_monthly_total_amount").agg(
+        F.count(F.lit(1)).alias("n_failures")
+    ).select(
+        F.lit("not_null").alias("test_name"),
+        F.lit("dim_monthly_zone_revenue").alias("model"),
+        F.lit("revenue_monthly_total_amount").alias("column_name"),
+        F.lit("error").alias("severity"),
+        "n_failures",
+    )
+    report = (
+        staging_test_counts("stg_green_tripdata", green, lookup, "error")
+        .unionByName(staging_test_counts("stg_yellow_tripdata", yellow, lookup, "warn"))
+        .unionByName(mart_test)
+    )
+    return report.withColumn(
+        "status", F.when(F.col("n_failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+    )
+
+
 @dataclass
 class Warehouse:
     """Handles to the built models and the graded data tests."""
@@ -101,9 +178,7 @@ def build(
     facts = replace_table(models.fact_trips(green, yellow, zones), f"{database}.fact_trips")
     fhv_facts = replace_table(models.fact_fhv_trips(fhv, zones), f"{database}.fact_fhv_trips")
     mart = replace_table(models.monthly_zone_revenue(facts), f"{database}.dim_monthly_zone_revenue")
-    report = replace_table(
-        quality_report(project_tests(green, yellow, lookup, mart)), f"{database}.data_test_results"
-    )
+    report = replace_table(project_quality_report(green, yellow, lookup, mart), f"{database}.data_test_results")
     green.unpersist()
     yellow.unpersist()
     if raise_on_error:

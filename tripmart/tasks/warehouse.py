@@ -175,11 +175,8 @@ def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     lookup = read_table(spark, tables_dir, ZONES)
     mart = models.monthly_zone_revenue(models.fact_trips(green, yellow, models.dim_zones(lookup)))
     database = fresh_database(spark)
-    from tripmart.operators.quality import quality_report
-
     report = replace_table(
-        quality_report(warehouse.project_tests(green, yellow, lookup, mart)),
-        f"{database}.data_test_results",
+        warehouse.project_quality_report(green, yellow, lookup, mart), f"{database}.data_test_results"
     )
     green.unpersist()
     yellow.unpersist()
