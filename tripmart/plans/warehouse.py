@@ -2,9 +2,10 @@
 
 Staging models are published as views; the zone dimension, both facts and
 the revenue mart are stored as tables that each run replaces.  The staged
-models are kept in executor memory while the tests read them, so each test
-is a cheap pass over cached rows rather than a new deduplication shuffle;
-lost cached blocks are recomputed from their lineage.
+models are kept in executor memory (spilling to disk) while the facts and
+tests read them, so deduplication runs once per build; lost cached blocks
+are recomputed from their lineage.  The five tests of a staged model share
+two passes over its rows.
 """
 
 from __future__ import annotations
