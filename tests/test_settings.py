@@ -14,3 +14,12 @@ def test_settings_are_text_and_enable_adaptive_execution():
     assert all(isinstance(v, str) for v in conf.values())
     assert conf["spark.sql.adaptive.enabled"] == "true"
     assert conf["spark.sql.shuffle.partitions"] == "100000"
+
+
+def test_command_line_lists_every_job(capsys):
+    from tripmart.__main__ import main
+    from tripmart.tasks.registry import JOBS
+
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.splitlines()
+    assert len(listed) == len(JOBS)
