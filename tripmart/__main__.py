@@ -4,7 +4,8 @@
     python -m tripmart --list
 
 Without ``--output`` the first rows are printed; with it the result is
-written as Parquet to PATH (replacing it).
+written as Parquet to PATH (replacing it).  The session runs without the
+web UI.
 """
 
 from __future__ import annotations
@@ -31,7 +32,11 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a job name from --list and the tables folder")
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"tripmart {args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"tripmart {args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     result = JOBS[args.job](spark, args.tables_dir)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
