@@ -132,3 +132,19 @@ def test_sentinel_becomes_null_in_numeric_columns_only(spark):
     df = spark.createDataFrame([(-999999, -999999.0, "-999999", 5), (1, 2.0, "x", None)], "a bigint, b double, c string, d bigint")
     got = sorted((tuple(r) for r in sentinel_to_null(df).collect()), key=lambda r: r[3] is None)
     assert got == [(None, None, "-999999", 5), (1, 2.0, "x", None)]
+
+
+def test_inferred_schema_is_decided_once_over_all_months(spark):
+    from tripmart.sources.csv_lines import inferred_columns, read_inferred
+
+    # Made-up months: January writes whole ids, April writes them as floats and adds a text column.
+    files = {
+        "a/green_tripdata_2019-01.csv.gz": ["id,when,amount", "1,2019-01-01 00:00:00,2.5", "2,,3"],
+        "a/green_tripdata_2019-04.csv.gz": ["when,id,amount,note", "2019-04-01 00:00:00,3.0,1,x", ",4.0,,y"],
+    }
+    lines = _lines(spark, files)
+    assert inferred_columns(lines, "green") == [
+        ("id", "double"), ("when", "timestamp_ntz"), ("amount", "double"), ("note", "string"),
+    ]
+    rows = sorted((r.id, r.amount, r.note) for r in read_inferred(lines, "green").collect())
+    assert rows == [(1.0, 2.5, None), (2.0, 3.0, None), (3.0, 1.0, "x"), (4.0, None, "y")]
