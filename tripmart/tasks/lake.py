@@ -268,9 +268,12 @@ def lake_months_to_table(
     missing passenger count is stored as 0.  A requested month the lake
     lacks reports 0 rows.
     """
-    stored = lake.read_lake(spark, root).where(F.col("service") == service)
+    requested = None
+    for year, month in months:
+        one = (F.col("year") == year) & (F.col("month") == month)
+        requested = one if requested is None else requested | one
+    rows = lake.read_lake(spark, root).where((F.col("service") == service) & requested)
     wanted = spark.createDataFrame(months, "year int, month int")
-    rows = stored.join(F.broadcast(wanted), ["year", "month"], "left_semi")
     if fill_passengers:
         rows = fill_missing_passengers(rows)
     rows = rows.persist()
