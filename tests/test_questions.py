@@ -55,3 +55,40 @@ def test_distinct_base_estimates_within_five_percent(spark, data_root):
     for r in questions.approx_distinct_per_month(fhv, "Affiliated_base_number", "pickup_datetime").collect():
         exact_n = per_month_exact[r.pickup_month.date()]
         assert abs(r.n_bases_estimate - exact_n) <= 0.05 * exact_n
+
+
+def test_duration_percentiles_are_within_the_sketch_rank_error(spark, data_root):
+    import math
+
+    fhv = read_table(spark, f"{data_root}/sf0.01", FHV)
+    got = {(r.base, r.pickup_month): r for r in questions.trip_durations(fhv).collect()}
+    timed = fhv.where("dropOff_datetime is not null and dropOff_datetime >= pickup_datetime").select(
+        "dispatching_base_num",
+        F.trunc("pickup_datetime", "month").alias("m"),
+        (F.timestamp_diff("SECOND", F.col("pickup_datetime"), F.col("dropOff_datetime")) / 60.0).alias("minutes"),
+    )
+    groups = {}
+    for r in timed.collect():
+        groups.setdefault((r.dispatching_base_num, r.m), []).append(r.minutes)
+    assert len(groups) == len(got)
+    for (base, month), values in groups.items():
+        values.sort()
+        row = got[(base, dt.datetime.combine(month, dt.time()))]
+        assert row.n_trips == len(values)
+        for q, value in ((0.5, row.median_minutes), (0.95, row.p95_minutes)):
+            slack = max(1, math.ceil(len(values) / questions.DURATION_ACCURACY))
+            target = max(0, math.ceil(q * len(values)) - 1)
+            lo, hi = values[max(0, target - slack)], values[min(len(values) - 1, target + slack)]
+            assert lo <= value <= hi
+
+
+def test_durations_ignore_the_session_time_zone(spark):
+    rows = [("B1", dt.datetime(2019, 3, 10, 1, 30), dt.datetime(2019, 3, 10, 3, 30))]
+    df = spark.createDataFrame(rows, "dispatching_base_num string, pickup_datetime timestamp_ntz, dropOff_datetime timestamp_ntz")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        (row,) = questions.trip_durations(df).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert row.median_minutes == 120.0

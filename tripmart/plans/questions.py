@@ -243,3 +243,42 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
         F.sum("total_amount").alias("total_amount"),
         F.coalesce(F.sum(F.when(late, F.col("total_amount"))), F.lit(0.0)).alias("late_total_amount"),
     )
+
+
+
+def zone_dispatch_coverage(fhv_facts: DataFrame) -> DataFrame:
+    """Per pickup zone and month: trips and the number of distinct dispatching bases serving it."""
+    return fhv_facts.groupBy(
+        "pickup_zone", month_start("pickup_datetime").alias("pickup_month")
+    ).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.count_distinct("dispatching_base_num").alias("n_bases"),
+    )
+
+
+# Rank accuracy of the duration percentiles: the returned value's rank is
+# within n / DURATION_ACCURACY of the exact rank.
+DURATION_ACCURACY = 10_000
+
+
+def trip_durations(
+    trips: DataFrame,
+    base: str = "dispatching_base_num",
+    pickup: str = "pickup_datetime",
+    dropoff: str = "dropOff_datetime",
+) -> DataFrame:
+    """Per base and pickup month: timed trips, and their median and 95th-percentile minutes.
+
+    Durations are wall-clock differences, independent of any time zone.
+    Percentiles come from a bounded-memory quantile sketch merged across
+    tasks, so a base holding a third of all trips never gathers its rows in
+    one place.  Trips without a dropoff or ending before they start are left
+    out.
+    """
+    minutes = F.timestamp_diff("SECOND", F.col(pickup), F.col(dropoff)) / 60.0
+    timed = trips.where(F.col(dropoff).isNotNull() & (F.col(dropoff) >= F.col(pickup))).withColumn("_minutes", minutes)
+    return timed.groupBy(F.col(base).alias("base"), month_start(pickup).alias("pickup_month")).agg(
+        F.count(F.lit(1)).alias("n_trips"),
+        F.percentile_approx("_minutes", 0.5, DURATION_ACCURACY).alias("median_minutes"),
+        F.percentile_approx("_minutes", 0.95, DURATION_ACCURACY).alias("p95_minutes"),
+    )

@@ -202,3 +202,13 @@ def late_row_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
             )
         )
     return questions.late_arrivals(parts[0].unionByName(parts[1]))
+
+
+def zone_dispatch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct dispatching bases serving each pickup zone per month, between known zones."""
+    return questions.zone_dispatch_coverage(build_fact_fhv_trips(spark, tables_dir))
+
+
+def fhv_trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and 95th-percentile for-hire trip minutes per dispatching base and pickup month."""
+    return questions.trip_durations(_fhv(spark, tables_dir))

@@ -51,6 +51,8 @@ JOBS: dict[str, Job] = {
     "fhv_base_monthly_activity": questions.fhv_base_monthly_activity,
     "zone_revenue_month_over_month": questions.zone_revenue_month_over_month,
     "late_row_impact": questions.late_row_impact,
+    "zone_dispatch_coverage": questions.zone_dispatch_coverage,
+    "fhv_trip_durations": questions.fhv_trip_durations,
     "csv_scan": ingest.csv_scan,
     "csv_sample": ingest.csv_sample,
     "csv_schema_infer": ingest.csv_schema_infer,
