@@ -92,3 +92,15 @@ def test_durations_ignore_the_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert row.median_minutes == 120.0
+
+
+def test_day_window_ignores_the_session_time_zone(spark):
+    # A window shifted by the New York offset would count only the 14th's evening pickup.
+    rows = [green_row(lpep_pickup_datetime=t) for t in (T(2019, 1, 15, 20, 0), T(2019, 1, 15, 21, 0), T(2019, 1, 14, 20, 0))]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        n = questions.trips_on_day(green(spark, rows), "lpep_pickup_datetime", dt.date(2019, 1, 15)).first()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert n == 2

@@ -17,11 +17,15 @@ from tripmart.operators.zones import join_zones
 
 
 def day_range(column: str, day: dt.date):
-    """Predicate: ``column`` falls on calendar day ``day`` (wall clock)."""
+    """Predicate: ``column`` falls on calendar day ``day`` (wall clock).
+
+    The bounds are zone-less timestamps built from text, so neither the
+    session nor the Python process time zone can shift them.
+    """
     start = dt.datetime.combine(day, dt.time())
     end = start + dt.timedelta(days=1)
-    return (F.col(column) >= F.lit(start).cast("timestamp_ntz")) & (
-        F.col(column) < F.lit(end).cast("timestamp_ntz")
+    return (F.col(column) >= F.lit(start.isoformat(" ")).cast("timestamp_ntz")) & (
+        F.col(column) < F.lit(end.isoformat(" ")).cast("timestamp_ntz")
     )
 
 
