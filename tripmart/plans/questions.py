@@ -286,3 +286,10 @@ def trip_durations(
         F.percentile_approx("_minutes", 0.5, DURATION_ACCURACY).alias("median_minutes"),
         F.percentile_approx("_minutes", 0.95, DURATION_ACCURACY).alias("p95_minutes"),
     )
+
+
+def payment_mix(facts: DataFrame) -> DataFrame:
+    """Per service, pickup month and payment type description: trips and total revenue."""
+    return facts.groupBy(
+        "service_type", month_start("pickup_datetime").alias("pickup_month"), "payment_type_description"
+    ).agg(F.count(F.lit(1)).alias("n_trips"), F.sum("total_amount").alias("total_amount"))

@@ -212,3 +212,8 @@ def zone_dispatch_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fhv_trip_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Median and 95th-percentile for-hire trip minutes per dispatching base and pickup month."""
     return questions.trip_durations(_fhv(spark, tables_dir))
+
+
+def monthly_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per service, month and payment type, from the trip fact."""
+    return questions.payment_mix(build_fact_trips(spark, tables_dir))

@@ -53,6 +53,7 @@ JOBS: dict[str, Job] = {
     "late_row_impact": questions.late_row_impact,
     "zone_dispatch_coverage": questions.zone_dispatch_coverage,
     "fhv_trip_durations": questions.fhv_trip_durations,
+    "monthly_payment_mix": questions.monthly_payment_mix,
     "csv_scan": ingest.csv_scan,
     "csv_sample": ingest.csv_sample,
     "csv_schema_infer": ingest.csv_schema_infer,
