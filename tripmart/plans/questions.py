@@ -121,11 +121,11 @@ def late_rows(pickups: DataFrame) -> DataFrame:
 
     ``pickups`` has columns ``source_file`` and ``pickup``.
     """
-    start = F.make_timestamp_ntz(
+    start = F.try_make_timestamp_ntz(
         file_year("source_file"), file_month("source_file"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
     with_bounds = pickups.withColumns(
-        {"_start": start, "_next": F.make_timestamp_ntz(
+        {"_start": start, "_next": F.try_make_timestamp_ntz(
             F.year(F.add_months(start, 1)), F.month(F.add_months(start, 1)), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
         )}
     )
@@ -237,7 +237,7 @@ def late_arrivals(trips: DataFrame) -> DataFrame:
     ``trips`` has ``service``, ``source_file``, ``pickup`` and ``total_amount``.
     """
     pickup_month = month_start("pickup")
-    file_start = F.make_timestamp_ntz(
+    file_start = F.try_make_timestamp_ntz(
         file_year("source_file"), file_month("source_file"), F.lit(1), F.lit(0), F.lit(0), F.lit(0)
     )
     late = file_start > pickup_month
