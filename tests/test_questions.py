@@ -110,7 +110,12 @@ def test_late_rows_tolerate_a_file_name_without_a_valid_month(spark):
     rows = [
         ("green_tripdata_2019-02.csv.gz", T(2019, 1, 31, 23)),
         ("green_tripdata_2019-13.csv.gz", T(2019, 1, 1)),  # made-up name with an impossible month
+        ("manual_upload.csv", T(2019, 1, 1)),  # made-up name without a month
     ]
     df = spark.createDataFrame(rows, "source_file string, pickup timestamp_ntz")
     got = {r.source_file: (r.n_rows, r.n_before_month, r.n_after_month) for r in questions.late_rows(df).collect()}
-    assert got == {"green_tripdata_2019-02.csv.gz": (1, 1, 0), "green_tripdata_2019-13.csv.gz": (1, 0, 0)}
+    assert got == {
+        "green_tripdata_2019-02.csv.gz": (1, 1, 0),
+        "green_tripdata_2019-13.csv.gz": (1, 0, 0),
+        "manual_upload.csv": (1, 0, 0),
+    }

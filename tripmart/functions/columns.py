@@ -90,10 +90,10 @@ def file_service(source_file: Column | str) -> Column:
 
 
 def file_year(source_file: Column | str) -> Column:
-    """Year named in a monthly file name, as int."""
-    return F.regexp_extract(_col(source_file), _FILE_NAME, 2).cast("int")
+    """Year named in a monthly file name, as int; NULL when the name has none."""
+    return F.regexp_extract(_col(source_file), _FILE_NAME, 2).try_cast("int")
 
 
 def file_month(source_file: Column | str) -> Column:
-    """Month named in a monthly file name, as int."""
-    return F.regexp_extract(_col(source_file), _FILE_NAME, 3).cast("int")
+    """Month named in a monthly file name, as int; NULL when the name has none."""
+    return F.regexp_extract(_col(source_file), _FILE_NAME, 3).try_cast("int")
