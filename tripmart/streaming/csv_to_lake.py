@@ -92,7 +92,10 @@ def _stored_keys(spark: SparkSession, roots: list[str]) -> DataFrame:
             if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
                 continue
             raise
-        out = out.unionByName(stored.select(F.col("service").cast("string"), F.col("year").cast("int"), F.col("month").cast("int")))
+        keys = stored.select(
+            F.col("service").cast("string"), F.col("year").cast("int"), F.col("month").cast("int")
+        )
+        out = out.unionByName(keys)
     return out
 
 
