@@ -83,7 +83,8 @@ def quality_report(tests: list[DataTest]) -> DataFrame:
 
 def enforce(report: DataFrame) -> DataFrame:
     """Raise ``DataTestError`` if any error-severity test failed; else return the report."""
-    failed = report.where(F.col("status") == "error").select("test_name", "model", "column_name", "n_failures").collect()
+    errors = report.where(F.col("status") == "error")
+    failed = errors.select("test_name", "model", "column_name", "n_failures").collect()
     if failed:
         names = ", ".join(f"{r.test_name}({r.model}.{r.column_name})={r.n_failures}" for r in failed)
         raise DataTestError(f"error-severity data tests failed: {names}")

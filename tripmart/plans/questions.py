@@ -199,7 +199,9 @@ def zone_pair_flows(facts: DataFrame) -> DataFrame:
     )
 
 
-def base_monthly_activity(trips: DataFrame, base: str = "dispatching_base_num", pickup: str = "pickup_datetime") -> DataFrame:
+def base_monthly_activity(
+    trips: DataFrame, base: str = "dispatching_base_num", pickup: str = "pickup_datetime"
+) -> DataFrame:
     """Trips per base and pickup month, and the base's percentage of that month's trips.
 
     The share divides by a per-month total taken over the already aggregated

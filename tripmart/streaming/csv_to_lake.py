@@ -51,7 +51,8 @@ def ingest_batch(lines: DataFrame, batch_id: int, lake_root: str, quarantine_roo
             }
         ).persist()
         names = [c for c, _ in columns]
-        _write_batch(parsed.where("is_good").select(*names, "source_file", "line_number", *BATCH_PARTITIONS), f"{lake_root}/{service}")
+        good = parsed.where("is_good").select(*names, "source_file", "line_number", *BATCH_PARTITIONS)
+        _write_batch(good, f"{lake_root}/{service}")
         _write_batch(
             parsed.where(~F.col("is_good")).select("source_file", "line_number", "line", *BATCH_PARTITIONS),
             quarantine_root,

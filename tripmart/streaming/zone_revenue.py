@@ -83,6 +83,11 @@ def partial_mart(facts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     ).withColumn("_marker", F.lit(False))
 
 
+def _ratio(total: str, count: str):
+    """``total / count`` as double; NULL when nothing was counted."""
+    return (F.col(total) / F.nullif(F.col(count), F.lit(0))).cast("double")
+
+
 def combine_partials(partials: DataFrame) -> DataFrame:
     """The mart from partial rows: sums add up and averages are sums over counts."""
     combined = partials.where(~F.col("_marker")).groupBy(*GROUP).agg(
@@ -97,8 +102,8 @@ def combine_partials(partials: DataFrame) -> DataFrame:
         *GROUP,
         *REVENUE_COLUMNS.values(),
         "total_monthly_trips",
-        (F.col("_passengers") / F.nullif(F.col("_passenger_rows"), F.lit(0))).cast("double").alias("avg_montly_passenger_count"),
-        (F.col("_distance") / F.nullif(F.col("_distance_rows"), F.lit(0))).cast("double").alias("avg_montly_trip_distance"),
+        _ratio("_passengers", "_passenger_rows").alias("avg_montly_passenger_count"),
+        _ratio("_distance", "_distance_rows").alias("avg_montly_trip_distance"),
     )
 
 
@@ -119,7 +124,11 @@ def update_buckets(
     spark = batch.sparkSession
     pickup = TIME_COLUMNS[service][0]
     raw = batch.withColumns(
-        {"month_id": month_id(pickup), "bucket": key_bucket("VendorID", pickup, buckets), "ingest_batch": F.lit(batch_id)}
+        {
+            "month_id": month_id(pickup),
+            "bucket": key_bucket("VendorID", pickup, buckets),
+            "ingest_batch": F.lit(batch_id),
+        }
     )
     (
         raw.write.mode("overwrite")
