@@ -148,3 +148,9 @@ def test_inferred_schema_is_decided_once_over_all_months(spark):
     ]
     rows = sorted((r.id, r.amount, r.note) for r in read_inferred(lines, "green").collect())
     assert rows == [(1.0, 2.5, None), (2.0, 3.0, None), (3.0, 1.0, "x"), (4.0, None, "y")]
+
+
+def test_lines_without_a_header_are_bad_lines(spark):
+    lines = spark.createDataFrame([("drop/fhv/x.csv", 5, "1,2"), ("drop/fhv/x.csv", 6, "")], "source_file string, line_number long, line string")
+    parsed = csv_lines.parse_lines(lines, [("a", "bigint")]).collect()
+    assert [(r["line_number"], r["is_good"]) for r in sorted(parsed)] == [(5, False), (6, False)]

@@ -93,8 +93,9 @@ def test_facts_drop_null_unknown_and_orphan_zones_and_mart_laws(spark):
     assert linden == 1
 
 
-def test_fact_joins_are_broadcast_and_models_use_no_python(spark):
-    z = models.dim_zones(zones(spark))
+def test_fact_joins_are_broadcast_and_models_use_no_python(spark, tmp_path):
+    zones(spark).write.parquet(str(tmp_path / "zones"))  # a stored table's size is known when the plan is made
+    z = models.dim_zones(spark.read.parquet(str(tmp_path / "zones")))
     facts = models.fact_trips(
         models.stage_trips(green(spark, [green_row()]), "green"),
         models.stage_trips(yellow(spark, [yellow_row()]), "yellow"),

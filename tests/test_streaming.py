@@ -127,4 +127,4 @@ def test_many_buckets_give_the_same_mart(spark):
     assert _sorted(zone_revenue.current_mart(spark, root, ["green"])) == _sorted(batch)
     assert zone_revenue.buckets_for(1) == 1
     assert zone_revenue.buckets_for(64 * 1024**3) == 32
-    assert zone_revenue.buckets_for(100 * 1024**4) == 4096
+    assert zone_revenue.buckets_for(100 * 1024**4) == 51_200

@@ -1,24 +1,8 @@
-"""The shared folder and the size-checked broadcast."""
+"""The shared folder."""
 
 from __future__ import annotations
 
-from tripmart.workspace import broadcast_if_small, fresh_folder, shared_folder
-
-
-def _join_plan(spark, small):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    return big.join(small, "k")._jdf.queryExecution().executedPlan().toString()
-
-
-def test_broadcast_only_within_the_row_limit(spark):
-    small = spark.range(10).withColumnRenamed("id", "k")
-    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    try:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-        assert "BroadcastHashJoin" in _join_plan(spark, broadcast_if_small(small, max_rows=10))
-        assert "BroadcastHashJoin" not in _join_plan(spark, broadcast_if_small(small, max_rows=9))
-    finally:
-        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+from tripmart.workspace import fresh_folder, shared_folder
 
 
 def test_fresh_folders_live_under_the_shared_folder_and_differ(spark):

@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.workspace import broadcast_if_small
 
 
 class DataTestError(RuntimeError):
@@ -35,7 +34,7 @@ def check_not_null(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationships(df: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
     """Every row whose non-NULL ``column`` matches no ``parent_column`` of ``parent``."""
-    keys = broadcast_if_small(parent.select(F.col(parent_column).alias("_parent_key")).distinct())
+    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
     return df.where(F.col(column).isNotNull()).join(
         keys, F.col(column) == F.col("_parent_key"), "left_anti"
     )

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripmart.workspace import broadcast_if_small
 
 
 def known_zones(zones: DataFrame) -> DataFrame:
@@ -25,10 +24,10 @@ def join_zones(
     ``attributes`` maps a zone column to an output suffix, e.g.
     ``{"zone": "zone"}`` adds ``pickup_zone`` and ``dropoff_zone``.  Trips whose
     id is NULL or matches no zone drop out; a zone id is unique in ``zones``, so
-    no trip is repeated.  The zone table is broadcast when its size allows,
+    no trip is repeated.  Spark broadcasts the zone table when its size allows,
     which keeps the (possibly skewed) trips where they are.
     """
-    small = broadcast_if_small(zones.select("locationid", *attributes.keys()))
+    small = zones.select("locationid", *attributes.keys())
     out = trips
     for end, id_col in (("pickup", pickup_id), ("dropoff", dropoff_id)):
         side = small.select(

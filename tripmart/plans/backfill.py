@@ -2,8 +2,8 @@
 
 A requested month is a valid month (1-12) listed by a lake-loading run; it
 is finished when any such run of that service and year lists it as done.
-Unfinished months are loaded; loading replaces a month's partition, so a
-rerun after a stop leaves every month in the lake exactly once.
+Months that the lake lacks are loaded, whatever the log says of them, so a
+rerun after a stop leaves every requested month in the lake exactly once.
 """
 
 from __future__ import annotations
@@ -47,13 +47,16 @@ def with_file_keys(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_pending(status: DataFrame, trips: dict[str, DataFrame], root: str) -> None:
-    """Write the pending months of each service's trips into the lake under ``root``/<service>."""
-    pending = status.where("was_pending").select(*KEYS)
+def load_missing(status: DataFrame, trips: dict[str, DataFrame], root: str) -> None:
+    """Write the requested months that the lake under ``root``/<service> doesn't hold yet; the others stay as they are."""
     for service, rows in trips.items():
         keyed = with_file_keys(rows).where(F.col("service") == service)
-        to_load = keyed.join(pending.where(F.col("service") == service), KEYS, "left_semi")
-        lake.write_months(to_load, f"{root}/{service}", lake.TAXI_PARTITIONS)
+        folder = f"{root}/{service}"
+        lake.write_months(keyed.limit(0), folder)  # so that a new lake can be read
+        stored = lake.read_lake(rows.sparkSession, folder, keyed.schema).select("year", "month").distinct().collect()
+        held = [r["year"] * 100 + r["month"] for r in stored]
+        missing = status.where((F.col("service") == service) & ~(F.col("year") * 100 + F.col("month")).isin(held))
+        lake.write_months(keyed.join(missing.select(*KEYS), KEYS, "left_semi"), folder)
 
 
 def report(status: DataFrame, trips: dict[str, DataFrame]) -> DataFrame:

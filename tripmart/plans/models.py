@@ -8,7 +8,7 @@ aggregate before its only shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripmart.functions import (
@@ -206,6 +206,11 @@ def fact_fhv_trips(fhv: DataFrame, zones: DataFrame) -> DataFrame:
     return joined.select(*FACT_FHV_COLUMNS)
 
 
+def average(column: str) -> Column:
+    """Mean as double, from the exact sum and the count, so that combined partial sums give the same value."""
+    return F.sum(column).cast("double") / F.nullif(F.count(column), F.lit(0))
+
+
 def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     """Monthly revenue per pickup zone name and service.
 
@@ -229,6 +234,6 @@ def monthly_zone_revenue(facts: DataFrame) -> DataFrame:
     ).agg(
         *[F.sum(src).alias(dst) for src, dst in sums.items()],
         F.count(F.lit(1)).alias("total_monthly_trips"),
-        F.avg("passenger_count").cast("double").alias("avg_montly_passenger_count"),
-        F.avg("trip_distance").cast("double").alias("avg_montly_trip_distance"),
+        average("passenger_count").alias("avg_montly_passenger_count"),
+        average("trip_distance").alias("avg_montly_trip_distance"),
     )

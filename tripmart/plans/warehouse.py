@@ -25,7 +25,6 @@ from tripmart.operators.quality import (
     enforce,
 )
 from tripmart.plans import models
-from tripmart.workspace import broadcast_if_small
 
 ACCEPTED_PAYMENT_TYPES = sorted(PAYMENT_TYPE_DESCRIPTIONS)
 
@@ -74,7 +73,7 @@ def staging_test_counts(
     ``unique`` needs its own grouping by trip key.  The counts equal the
     row counts of the matching check functions.
     """
-    ids = broadcast_if_small(lookup.select(F.col("locationid").alias("_zone")).distinct())
+    ids = lookup.select(F.col("locationid").alias("_zone")).distinct()
     flagged = staged.join(
         ids.select(F.col("_zone").alias("_pickup_zone")), F.col("pickup_locationid") == F.col("_pickup_zone"), "left"
     ).join(

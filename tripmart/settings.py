@@ -15,8 +15,8 @@ MAX_SPLIT_BYTES = 256 * 1024 * 1024
 
 
 def shuffle_partitions(input_bytes: int, target: int = TARGET_PARTITION_BYTES) -> int:
-    """Initial shuffle partitions for ``input_bytes`` of input: about ``target`` bytes each, 200 to 100,000."""
-    return max(200, min(100_000, -(-input_bytes // target)))
+    """Initial shuffle partitions for ``input_bytes`` of input: about ``target`` bytes each, 200 at least."""
+    return max(200, -(-input_bytes // target))
 
 
 def cluster_settings(input_bytes: int) -> dict[str, str]:

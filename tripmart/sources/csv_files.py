@@ -19,7 +19,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tripmart.workspace import broadcast_if_small
 
 
 def read_lines(spark: SparkSession, paths: list[str] | str) -> DataFrame:
@@ -48,7 +47,7 @@ def number_lines(text: DataFrame) -> DataFrame:
         "_first",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"),
     )
-    return text.join(broadcast_if_small(offsets), ["source_file", "_block"]).select(
+    return text.join(offsets, ["source_file", "_block"]).select(
         "source_file",
         (F.col("_offset") + F.col("_order") - F.col("_first") + 1).cast("bigint").alias("line_number"),
         "line",

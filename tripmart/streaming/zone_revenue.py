@@ -45,12 +45,12 @@ PARTS = ["month_id", "bucket"]
 
 
 def buckets_for(month_bytes: int, target: int = BUCKET_TARGET_BYTES) -> int:
-    """Key buckets per month so each holds about ``target`` bytes of raw trips (1 to 4096).
+    """Key buckets per month so each holds about ``target`` bytes of raw trips (one at least).
 
     More buckets mean late rows re-read less, but every micro-batch writes
     one file per touched bucket, so small months want few buckets.
     """
-    return max(1, min(4096, -(-month_bytes // target)))
+    return max(1, -(-month_bytes // target))
 
 
 def month_id(ts: str):
@@ -85,7 +85,7 @@ def partial_mart(facts: DataFrame, buckets: int = BUCKETS) -> DataFrame:
 
 def _ratio(total: str, count: str):
     """``total / count`` as double; NULL when nothing was counted."""
-    return (F.col(total) / F.nullif(F.col(count), F.lit(0))).cast("double")
+    return F.col(total).cast("double") / F.nullif(F.col(count), F.lit(0))
 
 
 def combine_partials(partials: DataFrame) -> DataFrame:

@@ -100,11 +100,11 @@ def lake_month_scan(spark: SparkSession, tables_dir: str, month: tuple = SCAN_MO
 
 
 def backfill_resume(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
-    """Restart monthly lake loads: load the months no run finished, report every requested month."""
+    """Restart monthly lake loads: load the requested months that the lake lacks, report every requested month."""
     root = root or fresh_folder(spark, "lake")
     status = backfill.month_status(read_table(spark, tables_dir, "backfill_requests"))
     trips = {service: read_table(spark, tables_dir, table) for service, table in SERVICE_TABLES.items()}
-    backfill.load_pending(status, trips, root)
+    backfill.load_missing(status, trips, root)
     return backfill.report(status, trips)
 
 

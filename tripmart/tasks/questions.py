@@ -155,11 +155,9 @@ def clean_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def batch_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Row count and column types of each delivered green batch; logs a preview."""
+    """Row count and column types of each delivered green batch; shows a preview."""
     green = _green(spark, tables_dir)
-    if log.isEnabledFor(logging.INFO):
-        for row in questions.batch_preview(green).collect():
-            log.info("preview %s", row)
+    questions.batch_preview(green).show(truncate=False)
     return questions.batch_profile(green)
 
 
