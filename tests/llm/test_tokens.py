@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm.packing import Limits, pack
-from tripmart.llm.segmentation import Segmenter, decoded, encoded
+from tripmart.llm.segmentation import Segmenter, decoded, encoded, segmented
 from tripmart.llm.tokens import encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -97,3 +97,5 @@ def test_segmentation_round_trip(spark):
     both = docs.select("text", encoded(PIECES, F.col("text"), 3).alias("best")).select("text", F.explode_outer("best.ids").alias("ids"))
     for r in both.select("text", decoded(PIECES, F.col("ids")).alias("again")).collect():
         assert r["again"] == r["text"]
+    for r in docs.select("text", segmented(PIECES, F.col("text")).alias("best")).collect():
+        assert r["best"]["exact"] is (None if r["text"] is None else True)

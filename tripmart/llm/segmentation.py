@@ -30,25 +30,25 @@ _GAP, _SCORE, _IDS = map(itemgetter, range(3))
 
 
 class _Stretches(dict):
-    """Remembered stretches: loss of the second best segmentation, score and ids of the best, and all of them."""
+    """Remembered stretches: loss of the second best segmentation, score and ids of the best."""
 
     def __init__(self, owner: Segmenter, n: int, limit: int):
         super().__init__()
         self._owner, self._n, self._limit = owner, n, limit
 
     def __missing__(self, text: str) -> tuple:
-        found = self._owner.stretch(text, self._n)
+        found = self._owner.stretch(text, min(self._n, 2))
         if len(self) >= self._limit:
             self.clear()
         gap = found[0][0] - found[1][0] if len(found) > 1 else float("inf")
-        entry = self[text] = (gap, *found[0], found)
+        entry = self[text] = (gap, *found[0])
         return entry
 
 
 class Segmenter:
     """Encode and decode with a SentencePiece model that has byte pieces; scores add up along a segmentation."""
 
-    def __init__(self, model: str, limit: int = 600_000):
+    def __init__(self, model: str, limit: int = 450_000):
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model)
         self._text = [b""] * vocabulary.get_piece_size()
         # Score and id of each piece; no id for what only starts one.
@@ -113,7 +113,8 @@ class Segmenter:
     def encode(self, text: str, n: int = 1) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of ``text``, as scores and little-endian unsigned 32-bit ids, best first."""
         known = self._known.get(n) or self._known.setdefault(n, _Stretches(self, n, self._limit))
-        parts = list(map(known.__getitem__, _STRETCH.findall(f" {text}" if text else "")))
+        stretches = _STRETCH.findall(f" {text}" if text else "")
+        parts = list(map(known.__getitem__, stretches))
         first = sum(map(_SCORE, parts))
         out = [(first, b"".join(map(_IDS, parts)))]
         if n > 1 and parts:
@@ -121,7 +122,7 @@ class Segmenter:
             gaps = list(map(_GAP, parts))
             mixes: list[tuple[float, tuple]] = [(0.0, ())]
             for k in nsmallest(n - 1, range(len(parts)), key=gaps.__getitem__):
-                options = [(parts[k][1] - score, ((k, ids),)) for score, ids in parts[k][3]]
+                options = [(parts[k][1] - score, ((k, ids),)) for score, ids in self.stretch(stretches[k], n)]
                 mixes = nsmallest(n, ((a + b, x + y) for a, x in mixes for b, y in options))
             for loss, changes in mixes[1:]:
                 ids = list(map(_IDS, parts))
@@ -163,3 +164,22 @@ def decoded(model: str, ids: Column) -> Column:
         return pd.Series([None if i is None else segmenter(model).decode(i) for i in column], dtype=object)
 
     return decode(ids)
+
+
+def segmented(model: str, text: Column) -> Column:
+    """Column (score, ids, lead, exact) of the best segmentation.
+
+    ``lead`` is its score less the second best one's, null if there is no other;
+    ``exact`` tells whether the ids decode to the text.  Null for a null text.
+    """
+
+    @F.pandas_udf("struct<score: double, ids: binary, lead: double, exact: boolean>")
+    def segment(texts: pd.Series) -> pd.DataFrame:
+        known, rows = segmenter(model), []
+        for t in texts:
+            best = known.encode(t, 2) if t is not None else [(None, None)]
+            score, ids = best[0]
+            rows.append((score, ids, score - best[1][0] if len(best) > 1 else None, None if t is None else known.decode(ids) == t))
+        return pd.DataFrame(rows, columns=["score", "ids", "lead", "exact"])
+
+    return segment(text)
