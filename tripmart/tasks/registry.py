@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.tasks import database, ingest, lake, questions, warehouse
+from tripmart.tasks import audits, database, ingest, lake, questions, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -54,6 +54,11 @@ JOBS: dict[str, Job] = {
     "zone_dispatch_coverage": questions.zone_dispatch_coverage,
     "fhv_trip_durations": questions.fhv_trip_durations,
     "monthly_payment_mix": questions.monthly_payment_mix,
+    "vendor_record_quality": audits.vendor_record_quality,
+    "fare_rule_audit": audits.fare_rule_audit,
+    "revenue_reconciliation": audits.revenue_reconciliation,
+    "zone_market_shares": audits.zone_market_shares,
+    "warehouse_load_audit": audits.warehouse_load_audit,
     "csv_scan": ingest.csv_scan,
     "csv_sample": ingest.csv_sample,
     "csv_schema_infer": ingest.csv_schema_infer,
