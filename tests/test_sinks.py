@@ -7,12 +7,13 @@ import gzip
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.rows import green, green_row
 from tripmart.sinks import lake
-from tripmart.sinks.layout import write_day_clustered
-from tripmart.sinks.tables import append_table, external_table, replace_table
+from tripmart.sinks.layout import day_clustered
+from tripmart.sinks.tables import append_table, external_table, replace_table, versions
 from tripmart.sources import jdbc
 from tripmart.sources.seed import load_zone_seed
 from tripmart.sources.urls import fetch_lines
@@ -48,6 +49,26 @@ def test_replace_table_leaves_nothing_of_the_old_table(spark):
     assert stored.columns == ["c", "d"] and _rows(stored) == _rows(new)
 
 
+def test_a_failed_replacement_leaves_the_old_rows(spark):
+    db = fresh_database(spark)
+    old = spark.createDataFrame([(1, "x")], "a int, b string")
+    replace_table(old, f"{db}.t")
+    broken = spark.range(3).select(F.when(F.col("id") == 2, F.raise_error(F.lit("made-up failure"))).alias("c"))
+    with pytest.raises(Exception, match="made-up failure"):
+        replace_table(broken, f"{db}.t")
+    assert _rows(spark.table(f"{db}.t")) == _rows(old)
+
+
+def test_a_replaced_table_is_managed_and_open_readers_keep_their_version(spark):
+    db = fresh_database(spark)
+    append_table(spark.range(2), f"{db}.t")  # a plain table had the name before
+    first = replace_table(spark.range(5), f"{db}.t")
+    replace_table(spark.range(7), f"{db}.t")
+    assert first.count() == 5 and spark.table(f"{db}.t").count() == 7
+    stored = versions(spark, f"{db}.t")
+    assert len(stored) == 3 and {spark.catalog.getTable(v).tableType for v in stored} == {"MANAGED"}
+
+
 def test_append_twice_doubles_and_batches_are_bounded(spark):
     db = fresh_database(spark)
     df = spark.range(10).withColumn("x", F.col("id") * 2)
@@ -78,7 +99,7 @@ def test_day_layout_prunes_to_the_requested_days(spark):
     ]
     df = spark.createDataFrame(rows, "dispatching_base_num string, pickup_datetime timestamp_ntz, Affiliated_base_number string")
     db = fresh_database(spark)
-    table = replace_table(df, f"{db}.by_day", partition_by=["pickup_date"], write=write_day_clustered)
+    table = replace_table(day_clustered(df), f"{db}.by_day", partition_by=["pickup_date"])
     assert table.select("pickup_date").distinct().count() == 4
     march = bases_in_range(table, dt.date(2019, 3, 1), dt.date(2019, 3, 31))
     assert sorted((r[0] or "") for r in march.collect()) == ["", "b2"]
@@ -131,7 +152,7 @@ def test_day_layout_spreads_a_pile_of_identical_rows(spark):
     copies = [("B1", dt.datetime(2019, 3, 5, 8, 0), "B9")] * 3000 + [("B2", dt.datetime(2019, 3, 6, 8, 0), "B8")] * 10
     df = spark.createDataFrame(copies, "dispatching_base_num string, pickup_datetime timestamp_ntz, Affiliated_base_number string")
     path = fresh_folder(spark, "layout")
-    write_day_clustered(df, path, tasks=8)
+    day_clustered(df, tasks=8).write.partitionBy("pickup_date").parquet(path)
     stored = spark.read.parquet(path)
     assert stored.count() == 3010
     files = [f for f in stored.inputFiles() if "pickup_date=2019-03-05" in f]

@@ -22,25 +22,18 @@ def with_pickup_date(df: DataFrame, pickup: str = "pickup_datetime") -> DataFram
     return df.withColumn("pickup_date", F.to_date(pickup))
 
 
-def write_day_clustered(
+def day_clustered(
     df: DataFrame,
-    path: str,
     cluster_by: str = "Affiliated_base_number",
     pickup: str = "pickup_datetime",
     tasks: int | None = None,
-) -> None:
-    """Write ``df`` partitioned by pickup date, sorted by ``cluster_by`` within each file."""
-    dated = with_pickup_date(df, pickup)
+) -> DataFrame:
+    """``df`` with its pickup date, in the order of the layout; to be written partitioned by ``pickup_date``."""
     n = tasks or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    laid_out = (
-        dated.withColumn("_row_id", F.monotonically_increasing_id())
+    return (
+        with_pickup_date(df, pickup)
+        .withColumn("_row_id", F.monotonically_increasing_id())
         .repartitionByRange(n, "pickup_date", cluster_by, pickup, "_row_id")
         .sortWithinPartitions("pickup_date", cluster_by)
         .drop("_row_id")
     )
-    (
-        laid_out.write.mode("overwrite")
-        .option("maxRecordsPerFile", LAYOUT_FILE_ROWS)
-        .partitionBy("pickup_date")
-        .parquet(path)
-    )

@@ -1,14 +1,14 @@
 """Catalog tables and views.
 
-A replaced table is written to a new folder first and only then pointed to,
-so readers see either the old rows or the new ones, never a half-written
-table, and a failed write leaves the old table untouched.
+A replaced table is a name over its latest version.  Each version is a managed
+table of its own, and one catalog change points the name to it, so readers
+always find either the old rows or the new ones, and a failed write leaves the
+old rows in place.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,38 +21,37 @@ def _split(table: str) -> tuple[str, str]:
     return db or "default", name
 
 
-def database_location(spark: SparkSession, database: str) -> str:
-    return spark.catalog.getDatabase(database).locationUri.rstrip("/")
+def versions(spark: SparkSession, table: str) -> list[str]:
+    """Stored versions of a replaced table.
+
+    Readers may still use older ones, so replacing a table drops none; the
+    owner of the table drops what is no longer needed.
+    """
+    db, name = _split(table)
+    return [f"{db}.{t.name}" for t in spark.catalog.listTables(db, f"{name}__v_*") if not t.isTemporary]
 
 
 def replace_table(
-    df: DataFrame,
-    table: str,
-    partition_by: list[str] | None = None,
-    write: Callable[[DataFrame, str], None] | None = None,
+    df: DataFrame, table: str, partition_by: list[str] | None = None, max_rows_per_file: int = 0
 ) -> DataFrame:
     """Store ``df`` as ``table``, replacing any old table of that name.
 
-    The rows go to a fresh version folder under the database (written by
-    ``write(df, folder)`` when given, for custom layouts); the catalog entry
-    is then dropped and recreated over that folder, a metadata-only step.
-    Returns the stored table.
+    The rows go to a new version first; then the name is pointed to it in one
+    step.  A plain table that has the name so far stays as a version.
+    ``max_rows_per_file`` of 0 sets no bound.  Returns the stored table.
     """
     spark = df.sparkSession
     db, name = _split(table)
-    location = f"{database_location(spark, db)}/{name}/v-{uuid.uuid4().hex[:12]}"
-    if write is not None:
-        write(df, location)
-    else:
-        writer = df.write.format("parquet").mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.save(location)
-    spark.sql(f"DROP TABLE IF EXISTS {db}.{name}")
-    create = f"CREATE TABLE {db}.{name} USING parquet LOCATION '{location}'"
-    spark.sql(create)
+    version = f"{db}.{name}__v_{uuid.uuid4().hex[:12]}"
+    writer = df.write.format("parquet").mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
     if partition_by:
-        spark.sql(f"MSCK REPAIR TABLE {db}.{name}")
+        writer = writer.partitionBy(*partition_by)
+    writer.saveAsTable(version)
+    exists = spark.catalog.tableExists(f"{db}.{name}")
+    if exists and spark.catalog.getTable(f"{db}.{name}").tableType != "VIEW":
+        spark.sql(f"ALTER TABLE {db}.{name} RENAME TO {db}.{name}__v_{uuid.uuid4().hex[:12]}")
+        exists = False
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {db}.{name} AS SELECT * FROM {version}")
     return spark.table(f"{db}.{name}")
 
 

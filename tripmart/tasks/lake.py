@@ -13,7 +13,7 @@ from tripmart.operators.cleaning import clean_fhv, fill_missing_passengers, narr
 from tripmart.plans import backfill
 from tripmart.schemas import SERVICE_COLUMNS
 from tripmart.sinks import lake
-from tripmart.sinks.layout import write_day_clustered
+from tripmart.sinks.layout import LAYOUT_FILE_ROWS, day_clustered
 from tripmart.sinks.tables import append_table, external_table, replace_table
 from tripmart.sources import csv_lines
 from tripmart.sources.tables import CSV_LINES, FHV, GREEN, SERVICE_TABLES, YELLOW, read_table
@@ -117,24 +117,26 @@ def table_append(spark: SparkSession, tables_dir: str, database: str | None = No
     return append_table(read_table(spark, tables_dir, YELLOW), f"{database}.yellow_trips")
 
 
+def _rows_per_month(rows: DataFrame, months: list[tuple[int, int]]) -> DataFrame:
+    """Rows of each requested month, 0 for a month without any; reads only the two month columns."""
+    counts = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
+    wanted = rows.sparkSession.createDataFrame(months, "year int, month int")
+    return wanted.join(counts, ["year", "month"], "left").select(
+        "year", "month", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
+    )
+
+
 def lake_to_table(
     spark: SparkSession, tables_dir: str, database: str | None = None, request: tuple = TABLE_MONTHS
 ) -> DataFrame:
     """Append the requested months of one service to a table; rows per requested month."""
     service, months = request
     database = database or fresh_database(spark)
-    rows = _in_months(read_table(spark, tables_dir, SERVICE_TABLES[service]), months).persist()
+    rows = _in_months(read_table(spark, tables_dir, SERVICE_TABLES[service]), months)
     append_table(rows, f"{database}.{service}_trips")
-    per_month = rows.groupBy(
-        file_year("source_file").alias("year"), file_month("source_file").alias("month")
-    ).agg(F.count(F.lit(1)).alias("n_rows"))
-    wanted = spark.createDataFrame(months, "year int, month int")
-    report = wanted.join(per_month, ["year", "month"], "left").select(
-        "year", "month", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
+    return _rows_per_month(
+        rows.select(file_year("source_file").alias("year"), file_month("source_file").alias("month")), months
     )
-    processed = report.collect()
-    rows.unpersist()
-    return spark.createDataFrame(processed, report.schema)
 
 
 def lake_clean_to_table(
@@ -171,12 +173,8 @@ def external_fhv_table(spark: SparkSession, tables_dir: str, database: str | Non
 
 def day_clustered_table(spark: SparkSession, tables_dir: str, database: str) -> DataFrame:
     """Store the for-hire trips in ``database`` by pickup day, clustered by affiliated base."""
-    return replace_table(
-        read_table(spark, tables_dir, FHV),
-        f"{database}.fhv_by_day",
-        partition_by=["pickup_date"],
-        write=write_day_clustered,
-    )
+    trips = day_clustered(read_table(spark, tables_dir, FHV))
+    return replace_table(trips, f"{database}.fhv_by_day", ["pickup_date"], LAYOUT_FILE_ROWS)
 
 
 def table_partition_cluster(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
@@ -273,15 +271,6 @@ def lake_months_to_table(
         one = (F.col("year") == year) & (F.col("month") == month)
         requested = one if requested is None else requested | one
     rows = lake.read_lake(spark, root).where((F.col("service") == service) & requested)
-    wanted = spark.createDataFrame(months, "year int, month int")
-    if fill_passengers:
-        rows = fill_missing_passengers(rows)
-    rows = rows.persist()
-    append_table(rows.drop("service", "year", "month"), table)
-    per_month = rows.groupBy("year", "month").agg(F.count(F.lit(1)).alias("n_rows"))
-    report = wanted.join(per_month, ["year", "month"], "left").select(
-        "year", "month", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")
-    )
-    processed = report.collect()
-    rows.unpersist()
-    return spark.createDataFrame(processed, report.schema)
+    stored = fill_missing_passengers(rows) if fill_passengers else rows
+    append_table(stored.drop("service", "year", "month"), table)
+    return _rows_per_month(rows, months)
