@@ -1,11 +1,11 @@
 """Builds the whole star schema and runs its declared data tests.
 
 Staging models are published as views; the zone dimension, both facts and
-the revenue mart are stored as tables that each run replaces.  The staged
-models are kept in executor memory (spilling to disk) while the facts and
-tests read them, so deduplication runs once per build; lost cached blocks
-are recomputed from their lineage.  The five tests of a staged model share
-two passes over its rows.
+the revenue mart are stored as tables that each run replaces.  The staged taxi
+trips are stored as well, since the facts and the tests read them several
+times: deduplication runs once per build, and a lost executor costs no more
+than its running tasks.  The five tests of a staged model share two passes over
+its rows.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from tripmart.operators.quality import (
     enforce,
 )
 from tripmart.plans import models
+from tripmart.sinks.tables import publish_view, replace_table
 
 ACCEPTED_PAYMENT_TYPES = sorted(PAYMENT_TYPE_DESCRIPTIONS)
 
@@ -140,6 +141,11 @@ def project_quality_report(green: DataFrame, yellow: DataFrame, lookup: DataFram
     )
 
 
+def publish_staged(staged: DataFrame, name: str, database: str) -> DataFrame:
+    """Store a staged model in ``database`` and publish it as the view ``name``."""
+    return publish_view(replace_table(staged, f"{database}.{name}"), name)
+
+
 @dataclass
 class Warehouse:
     """Handles to the built models and the graded data tests."""
@@ -169,18 +175,14 @@ def build(
     failure raises ``DataTestError`` after the tables are written, the way a
     build followed by its tests fails.
     """
-    from tripmart.sinks.tables import publish_view, replace_table
-
-    green = publish_view(models.stage_trips(green_raw, "green"), "stg_green_tripdata").persist()
-    yellow = publish_view(models.stage_trips(yellow_raw, "yellow"), "stg_yellow_tripdata").persist()
+    green = publish_staged(models.stage_trips(green_raw, "green"), "stg_green_tripdata", database)
+    yellow = publish_staged(models.stage_trips(yellow_raw, "yellow"), "stg_yellow_tripdata", database)
     fhv = publish_view(models.stage_fhv_trips(fhv_raw), "stg_fhv_tripdata")
     zones = replace_table(models.dim_zones(lookup), f"{database}.dim_zones")
     facts = replace_table(models.fact_trips(green, yellow, zones), f"{database}.fact_trips")
     fhv_facts = replace_table(models.fact_fhv_trips(fhv, zones), f"{database}.fact_fhv_trips")
     mart = replace_table(models.monthly_zone_revenue(facts), f"{database}.dim_monthly_zone_revenue")
     report = replace_table(project_quality_report(green, yellow, lookup, mart), f"{database}.data_test_results")
-    green.unpersist()
-    yellow.unpersist()
     if raise_on_error:
         enforce(report)
     return Warehouse(green, yellow, fhv, zones, facts, fhv_facts, mart, report)

@@ -2,8 +2,9 @@
 
 A stateful streaming aggregation with no watermark: rows may arrive at any
 delay and still count, and the state holds one row per date, which stays
-small however much data flows through.  Each micro-batch writes the
-complete table of counts, so a replayed batch writes the same table.
+small however much data flows through.  Each micro-batch writes the complete
+table of counts to a folder of its own, so a replayed batch writes the same
+counts again, and readers find the last finished ones at any time.
 """
 
 from __future__ import annotations
@@ -29,12 +30,12 @@ def start(
     available_now: bool = True,
     files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
-    """Count the landed for-hire trips per day into ``output``."""
+    """Count the landed for-hire trips per day into a folder per micro-batch under ``output``."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     writer = (
         daily_counts(stream)
         .writeStream.outputMode("complete")
-        .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(output))
+        .foreachBatch(lambda df, bid: df.write.mode("overwrite").parquet(f"{output}/batch={bid:012d}"))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -42,4 +43,7 @@ def start(
 
 
 def current_counts(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.parquet(output)
+    """The counts of the last micro-batch that was written to its end."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{output}/batch=*/_SUCCESS")
+    finished = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
+    return spark.read.parquet(max(f.getPath().getParent().toString() for f in finished))

@@ -7,11 +7,12 @@ import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tripmart.functions import file_month, file_year
 from tripmart.operators.cleaning import clean_fhv, fill_missing_passengers, narrow_columns, whole_number_columns
 from tripmart.plans import backfill
-from tripmart.schemas import SERVICE_COLUMNS
+from tripmart.schemas import BIGINT, FHV_COLUMNS, SERVICE_COLUMNS, ddl
 from tripmart.sinks import lake
 from tripmart.sinks.layout import LAYOUT_FILE_ROWS, day_clustered
 from tripmart.sinks.tables import append_table, external_table, replace_table
@@ -28,6 +29,7 @@ BACKFILL = ("yellow", 2019, list(range(1, 13)))
 SCAN_MONTH = ("green", 2019, 7)
 TABLE_MONTHS = ("yellow", [(2019, 2), (2019, 3)])
 CLEAN_MONTH = ("yellow", 2019, 1)
+FHV_LOCATIONS = ("PUlocationID", "DOlocationID")
 RANGE_START, RANGE_END = dt.date(2019, 3, 1), dt.date(2019, 3, 31)
 
 
@@ -108,6 +110,19 @@ def backfill_resume(spark: SparkSession, tables_dir: str, root: str | None = Non
     return backfill.report(status, trips)
 
 
+def repair_fhv_lake(spark: SparkSession, root: str) -> DataFrame:
+    """Give all months of a for-hire lake integer location ids; the repair and the ids of each month."""
+    columns = [(name, BIGINT if name in FHV_LOCATIONS else kind) for name, kind in FHV_COLUMNS]
+    declared = StructType.fromDDL(f"{ddl(columns)}, source_file string, year int, month int")
+    repaired = lake.repair_types(spark, root, declared, lake.FHV_PARTITIONS)
+    counts = lake.read_lake(spark, root, declared).groupBy("year", "month").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count("PUlocationID").alias("n_pickup_ids"),
+        F.count("DOlocationID").alias("n_dropoff_ids"),
+    )
+    return repaired.join(counts, ["year", "month"])
+
+
 # ---------------------------------------------------------------- catalog tables
 
 
@@ -248,7 +263,10 @@ def web_to_lake(
     if sentinel is not None:
         rows = sentinel_to_null(rows, sentinel)
     rows = lake.with_file_month(rows, service)
-    lake.write_months(rows, root)
+    written = Observation("fetched")
+    lake.write_months(rows.observe(written, F.count(F.lit(1)).alias("rows")), root)
+    log.info("%s: %s rows fetched, types %s", service, written.get["rows"], rows.dtypes)
+    lake.read_lake(spark, root, rows.schema).where(F.col("service") == service).show(2, truncate=False)
     return lake.partition_counts(spark, root, rows)
 
 

@@ -20,6 +20,7 @@ JOBS: dict[str, Job] = {
     "fact_fhv_trips": warehouse.fact_fhv_trips,
     "dim_monthly_zone_revenue": warehouse.dim_monthly_zone_revenue,
     "warehouse_build": warehouse.build_warehouse_report_failures,
+    "files_to_revenue_mart": warehouse.files_to_revenue_mart,
     "check_unique": warehouse.unique_trip_keys,
     "check_not_null": warehouse.missing_trip_keys,
     "check_relationships": warehouse.orphan_zone_ids,

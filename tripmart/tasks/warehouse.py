@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripmart.operators.cleaning import clean_fhv
 from tripmart.operators.quality import (
     check_accepted_values,
     check_not_null,
@@ -12,9 +13,12 @@ from tripmart.operators.quality import (
     check_unique,
 )
 from tripmart.plans import models, warehouse
+from tripmart.schemas import SERVICE_COLUMNS
+from tripmart.sinks import lake
 from tripmart.sinks.tables import publish_view, replace_table
-from tripmart.sources.tables import FHV, GREEN, YELLOW, ZONES, read_table
-from tripmart.workspace import fresh_database
+from tripmart.sources import csv_lines
+from tripmart.sources.tables import CSV_LINES, FHV, GREEN, YELLOW, ZONES, read_table
+from tripmart.workspace import fresh_database, fresh_folder
 
 # Rows kept by a trial run of staging.
 TRIAL_ROWS = 100
@@ -170,14 +174,40 @@ def unaccepted_payment_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The project's eleven data tests graded as pass, warn or error."""
-    green, yellow = _both_staged(spark, tables_dir)
-    green, yellow = green.persist(), yellow.persist()
+    database = fresh_database(spark)
+    green, yellow = (
+        warehouse.publish_staged(_staged(spark, tables_dir, service), f"stg_{service}_tripdata", database)
+        for service in ("green", "yellow")
+    )
     lookup = read_table(spark, tables_dir, ZONES)
     mart = models.monthly_zone_revenue(models.fact_trips(green, yellow, models.dim_zones(lookup)))
-    database = fresh_database(spark)
-    report = replace_table(
+    return replace_table(
         warehouse.project_quality_report(green, yellow, lookup, mart), f"{database}.data_test_results"
     )
-    green.unpersist()
-    yellow.unpersist()
-    return report
+
+
+def files_to_revenue_mart(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Take the delivered CSV files of all services through the lake and the star schema to the revenue mart.
+
+    Good lines replace their file's month in the lake under ``root``, so a rerun
+    gives the same mart.  Data tests are stored beside the models.
+    """
+    root = root or fresh_folder(spark, "lake")
+    lines = read_table(spark, tables_dir, CSV_LINES)
+    trips = {}
+    for service in SERVICE_COLUMNS:
+        rows = csv_lines.read_service(lines, service).drop("line_number")
+        if service == "fhv":
+            rows = clean_fhv(rows)
+        months = lake.with_file_month(rows, service)
+        lake.write_months(months, f"{root}/{service}")
+        trips[service] = lake.read_lake(spark, f"{root}/{service}", months.schema).select(*rows.columns)
+    built = warehouse.build(
+        trips["green"],
+        trips["yellow"],
+        trips["fhv"],
+        read_table(spark, tables_dir, ZONES),
+        fresh_database(spark),
+        raise_on_error=False,
+    )
+    return built.dim_monthly_zone_revenue
