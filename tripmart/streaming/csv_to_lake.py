@@ -20,8 +20,8 @@ from tripmart.schemas import SERVICE_COLUMNS
 from tripmart.sources import csv_lines
 from tripmart.sources.urls import LINES_SCHEMA
 
-# Landing files (one delivered file each) taken per micro-batch.
-FILES_PER_BATCH = 4
+# Bytes of landing files taken per micro-batch; every file is taken whole.
+BATCH_BYTES = 256 * 1024**3
 
 BATCH_PARTITIONS = ["service", "year", "month", "ingest_batch"]
 
@@ -67,12 +67,12 @@ def start(
     quarantine_root: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Start ingesting the landing folder; with ``available_now`` stop once it is drained."""
     stream = (
         spark.readStream.schema(LINES_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxBytesPerTrigger", batch_bytes)
         .parquet(landing)
     )
     writer = (

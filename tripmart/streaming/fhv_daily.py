@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-FILES_PER_BATCH = 2
+# Bytes of landing files taken per micro-batch.
+BATCH_BYTES = 256 * 1024**3
 
 
 def daily_counts(trips: DataFrame, pickup: str = "pickup_datetime") -> DataFrame:
@@ -28,10 +29,10 @@ def start(
     output: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_bytes: int = BATCH_BYTES,
 ) -> StreamingQuery:
     """Count the landed for-hire trips per day into a folder per micro-batch under ``output``."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
     writer = (
         daily_counts(stream)
         .writeStream.outputMode("complete")

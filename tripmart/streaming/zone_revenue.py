@@ -21,10 +21,10 @@ from tripmart.functions import month_start
 from tripmart.plans import models
 from tripmart.schemas import TIME_COLUMNS
 
-# Landing files of raw trips taken per micro-batch, key buckets per month by
+# Bytes of landing files taken per micro-batch, key buckets per month by
 # default, and the raw bytes a bucket should hold when sized from the data.
-FILES_PER_BATCH = 2
-BUCKETS = 1
+BATCH_BYTES = 256 * 1024**3
+BUCKETS = 8
 BUCKET_TARGET_BYTES = 2 * 1024**3
 
 SERVICE_TYPES = {"green": "Green", "yellow": "Yellow"}
@@ -47,8 +47,9 @@ PARTS = ["month_id", "bucket"]
 def buckets_for(month_bytes: int, target: int = BUCKET_TARGET_BYTES) -> int:
     """Key buckets per month so each holds about ``target`` bytes of raw trips (one at least).
 
-    More buckets mean late rows re-read less, but every micro-batch writes
-    one file per touched bucket, so small months want few buckets.
+    More buckets mean that late rows re-read less, but every micro-batch writes
+    one file per touched bucket, so small months want few buckets.  The default
+    of ``BUCKETS`` suits months of up to about 16 GB.
     """
     return max(1, -(-month_bytes // target))
 
@@ -131,7 +132,8 @@ def update_buckets(
         }
     )
     (
-        raw.write.mode("overwrite")
+        raw.hint("rebalance", *PARTS)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTS, "ingest_batch")
         .parquet(raw_root)
@@ -149,6 +151,7 @@ def update_buckets(
     ).withColumn("_marker", F.lit(True))
     (
         partial.unionByName(markers)
+        .hint("rebalance", *PARTS)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*PARTS)
@@ -165,11 +168,11 @@ def start(
     root: str,
     checkpoint: str,
     available_now: bool = True,
-    files_per_batch: int = FILES_PER_BATCH,
+    batch_bytes: int = BATCH_BYTES,
     buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Stream one service's landed trips into the partial mart stored under ``root``."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(landing)
     writer = stream.writeStream.foreachBatch(
         lambda df, bid: update_buckets(
             df, bid, service, zones, f"{root}/{service}/raw", f"{root}/{service}/partial", buckets
