@@ -162,18 +162,13 @@ def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
 def _group_links(postings: DataFrame, threshold: Fraction) -> DataFrame:
     """Link each group to the first one of its run: groups with a shingle in common whose sizes follow closely enough."""
     by_size = Window.partitionBy("shingle").orderBy("n", "grp")
-    gap = F.col("n") * threshold.numerator > F.lit(threshold.denominator) * F.lag("n").over(by_size)
+    before = F.lag("n").over(by_size)
+    gap = F.coalesce(F.col("n") * threshold.numerator > before * threshold.denominator, F.lit(False))
     # A similar pair's sizes lie within the threshold, and so do those of all groups between them.
-    return (
-        postings.withColumn("gap", F.when(F.lag("n").over(by_size).isNull(), 0).otherwise(gap.cast("int")))
-        .withColumn("run", F.sum("gap").over(by_size))
-        .groupBy("shingle", "run")
-        .agg(F.min("grp").alias("a"), F.collect_set("grp").alias("members"))
-        .where(F.size("members") > 1)
-        .select("a", F.explode("members").alias("b"))
-        .where("a != b")
-        .distinct()
-    )
+    # Both windows look only backwards, so a shingle of very many groups passes through without being gathered.
+    runs = postings.withColumn("gap", gap.cast("int")).withColumn("run", F.sum("gap").over(by_size))
+    first = F.first("grp").over(Window.partitionBy("shingle", "run").orderBy("n", "grp"))
+    return runs.select(first.alias("a"), F.col("grp").alias("b")).where("a != b").distinct()
 
 
 def similar_documents(
