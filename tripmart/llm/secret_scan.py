@@ -27,6 +27,14 @@ class Rule:
     hint: str = ""
 
 
+# A private key from its first line to its last; without a last line, to the end of its base64 lines.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:[^-]*+(?:-(?!----(?:BEGIN|END) )[^-]*+)*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:\s++(?:Proc-Type|DEK-Info):\x20*[A-Za-z0-9,-]++)*+"
+    r"""(?:(?:(?:[\s>#"']|\\[nrt])++[A-Za-z0-9+/]{16,}+|(?:\r?\n|\\n)[\x20\t>#"']*+[A-Za-z0-9+/]++(?==*+(?:[\r\n\\"']|$)))=*+)*+)"""
+)
+
 RULES = (
     Rule(
         "assign",
@@ -36,7 +44,7 @@ RULES = (
     ),
     Rule("access", "AKIA[A-Z0-9]+", 16, hint="AKIA"),
     Rule("hex", "[0-9a-f]{32,}", 32),
-    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY-----", 1, hint="PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY, 1, hint="PRIVATE KEY-----"),
     Rule("repository_token", "gh[opsur]_[A-Za-z0-9]{36,}", 40, hint="gh"),
 )
 
