@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripmart.llm.packing import Limits, pack
-from tripmart.llm.segmentation import Segmenter, decoded, encoded, segmented
+from tripmart.llm.segmentation import Segmenter, decoded, encoded, piece_scores, segmented
 from tripmart.llm.tokens import encoder
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -92,6 +92,23 @@ def test_runners_up_of_a_text_combine_its_words(segmenter):
     assert len({ids for _, ids in found}) == 4
 
 
+def test_scores_from_texts_keep_known_words_whole(spark):
+    plain = [t for t in TEXTS if "▁" not in (t or "")]  # the library takes this character for a space
+    texts = [*plain, *["understanding the international relations, and the house near the water."] * 50]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").repartition(3)
+    scores = piece_scores(PIECES, docs, limit=5)
+    vocabulary = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    counts = np.ones(vocabulary.get_piece_size())
+    for text in filter(None, texts):
+        np.add.at(counts, vocabulary.encode(text), 1)
+    assert np.allclose(np.frombuffer(scores), np.log(counts / counts.sum()))
+    best = docs.where("text LIKE 'under%'").select(segmented(PIECES, F.col("text"), scores).alias("best")).first()["best"]
+    ids = np.frombuffer(best["ids"], "<u4").tolist()
+    assert ids == vocabulary.encode(texts[-1])
+    assert vocabulary.id_to_piece(ids[0]) == "▁understanding"
+    assert np.isclose(best["score"], np.frombuffer(scores)[ids].sum())
+
+
 def test_segmentation_round_trip(spark):
     docs = spark.createDataFrame([(t,) for t in TEXTS], "text string")
     both = docs.select("text", encoded(PIECES, F.col("text"), 3).alias("best")).select("text", F.explode_outer("best.ids").alias("ids"))

@@ -5,21 +5,30 @@ short stretches whose lattices are independent.  In each one a forward Viterbi
 pass gives the best score of every prefix.  That is the exact remaining cost of
 a path built from the end, so an A* search backwards yields segmentations in
 order of score and visits no others.  Each stretch is solved once per worker.
+
+Scores add up along a segmentation, so they have to be log-probabilities.  A BPE
+model holds merge ranks instead; ``piece_scores`` takes its pieces' probabilities
+from the texts.
 """
 
 from __future__ import annotations
 
 import re
 import struct
+from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
+from itertools import chain
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import sentencepiece_model_pb2
 
 _STRETCH = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w ]|[\d_²])+)| +")
 # Score of a byte that stands for part of a character without a piece.
@@ -46,11 +55,15 @@ class _Stretches(dict):
 
 
 class Segmenter:
-    """Encode and decode with a SentencePiece model that has byte pieces; scores add up along a segmentation."""
+    """Encode and decode with a SentencePiece model that has byte pieces; scores add up along a segmentation.
+
+    ``scores`` are those of ``piece_scores``; without them the model's own count.
+    """
 
-    def __init__(self, model: str, limit: int = 450_000):
+    def __init__(self, model: str, scores: bytes | None = None, limit: int = 450_000):
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model)
         self._text = [b""] * vocabulary.get_piece_size()
+        given = None if scores is None else np.frombuffer(scores, "<f8").tolist()
         # Score and id of each piece; no id for what only starts one.
         self._pieces: dict[str, tuple[float, int | None]] = {}
         self._bytes = {}
@@ -63,7 +76,8 @@ class Segmenter:
                 if not _STRETCH.fullmatch(name):
                     raise ValueError(f"piece {name!r} spans two kinds of characters")
                 # Pieces that the user of the model added have no score of their own; they rank last.
-                self._pieces[name] = (max(vocabulary.get_score(piece), -float(len(self._text))), piece)
+                own = max(vocabulary.get_score(piece), -float(len(self._text)))
+                self._pieces[name] = (given[piece] if given else own, piece)
                 for end in range(1, len(name)):
                     self._pieces.setdefault(name[:end], (0.0, None))
                 self._text[piece] = name.encode()
@@ -137,12 +151,47 @@ class Segmenter:
 
 
 @lru_cache(maxsize=2)
-def segmenter(model: str) -> Segmenter:
-    """The worker's segmenter for a model file."""
-    return Segmenter(model)
+def segmenter(model: str, scores: bytes | None = None) -> Segmenter:
+    """The worker's segmenter for a model file and scores."""
+    return Segmenter(model, scores)
 
 
-def encoded(model: str, text: Column, n: int = 1) -> Column:
+def piece_scores(model: str, docs: DataFrame, text_col: str = "text", limit: int = 200_000) -> bytes:
+    """Log-probability of each piece by its share of the model's own encoding of all texts, as little-endian doubles.
+
+    One is added to each count, so pieces that no text has stay possible.
+    """
+    size = sentencepiece.SentencePieceProcessor(model_file=model).get_piece_size()
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(model, "rb") as file:
+            settings = sentencepiece_model_pb2.ModelProto.FromString(file.read())
+        settings.normalizer_spec.add_dummy_prefix = False  # the space before a text is in its first stretch
+        vocabulary = sentencepiece.SentencePieceProcessor(model_proto=settings.SerializeToString())
+        totals, stretches = np.zeros(size, np.int64), Counter()
+
+        def add() -> None:
+            ids = vocabulary.encode(list(stretches), num_threads=1)
+            times = np.repeat(np.fromiter(stretches.values(), np.int64), list(map(len, ids)))
+            np.add.at(totals, np.fromiter(chain.from_iterable(ids), np.int64), times)
+            stretches.clear()
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                stretches.update(_STRETCH.findall(f" {text}" if text else ""))
+                if len(stretches) > limit:
+                    add()
+        add()
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_pydict({"piece": used, "n": totals[used]})
+
+    counts = np.ones(size)
+    for piece, n in docs.select(text_col).mapInArrow(count, "piece long, n long").groupBy("piece").agg(F.sum("n")).collect():
+        counts[piece] += n
+    return np.log(counts / counts.sum()).astype("<f8").tobytes()
+
+
+def encoded(model: str, text: Column, n: int = 1, scores: bytes | None = None) -> Column:
     """Column of the ``n`` best segmentations: array of (score, ids), ids as little-endian unsigned 32-bit numbers.
 
     A null text gives null; an empty one has a single segmentation without ids.
@@ -150,7 +199,7 @@ def encoded(model: str, text: Column, n: int = 1) -> Column:
 
     @F.pandas_udf("array<struct<score: double, ids: binary>>")
     def encode(texts: pd.Series) -> pd.Series:
-        of = segmenter(model).encode
+        of = segmenter(model, scores).encode
         return pd.Series([None if t is None else [{"score": s, "ids": i} for s, i in of(t, n)] for t in texts])
 
     return encode(text)
@@ -166,7 +215,7 @@ def decoded(model: str, ids: Column) -> Column:
     return decode(ids)
 
 
-def segmented(model: str, text: Column) -> Column:
+def segmented(model: str, text: Column, scores: bytes | None = None) -> Column:
     """Column (score, ids, lead, exact) of the best segmentation.
 
     ``lead`` is its score less the second best one's, null if there is no other;
@@ -175,7 +224,7 @@ def segmented(model: str, text: Column) -> Column:
 
     @F.pandas_udf("struct<score: double, ids: binary, lead: double, exact: boolean>")
     def segment(texts: pd.Series) -> pd.DataFrame:
-        known, rows = segmenter(model), []
+        known, rows = segmenter(model, scores), []
         for t in texts:
             best = known.encode(t, 2) if t is not None else [(None, None)]
             score, ids = best[0]
