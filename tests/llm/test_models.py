@@ -73,6 +73,14 @@ def test_successors_wrap_around(spark):
         assert sorted(map(tuple, found)) == [(i, t, texts[(k + 1) % count]) for k, ((i, _), t) in enumerate(zip(rows, texts))]
 
 
+def test_successors_of_ids_that_doubles_round(spark):
+    pick = random.Random(4)
+    ids = sorted({pick.randrange(-(2**63), 2**63) for _ in range(300)} | {2**63 - 1, 2**63 - 2, -(2**63)})
+    docs = spark.createDataFrame([(i, str(i)) for i in ids], "doc_id long, text string").repartition(3)
+    found = with_successors(docs, "doc_id", "text", str, lambda i, a, b: (i, a, b), "id long, own string, following string").collect()
+    assert sorted(map(tuple, found)) == [(i, str(i), str(j)) for i, j in zip(ids, ids[1:] + ids[:1])]
+
+
 def test_nearest_vectors_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("tripmart.llm.vector_search.BLOCK_VALUES", 2000)
     table = np.random.default_rng(0).integers(-120, 120, (150, 40))

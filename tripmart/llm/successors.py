@@ -25,9 +25,15 @@ def with_successors(
     spark = docs.sparkSession
     rows = docs.where(docs[id_col].isNotNull()).select(docs[id_col].cast("long").alias("id"), F.coalesce(docs[text_col], F.lit("")).alias("text"))
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    low = rows.agg(F.min("id")).first()[0]
-    cuts = rows.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts) if low is not None else []
-    starts = np.unique(np.array([low or 0, *cuts], np.int64))
+    cuts = np.unique(rows.approxQuantile("id", [k / parts for k in range(1, parts)], 0.1 / parts))
+
+    @F.pandas_udf("int")
+    def between(ids: pd.Series) -> pd.Series:
+        return pd.Series(np.searchsorted(cuts, ids.to_numpy().astype(float), "right"))
+
+    # Cuts are doubles, which round large ids; each range starts at the smallest id stored in it.
+    lowest = rows.groupBy(between("id")).agg(F.min("id").alias("id")).collect()
+    starts = np.array(sorted(r["id"] for r in lowest) or [0], np.int64)
 
     @F.pandas_udf("array<int>")
     def ranges(ids: pd.Series) -> pd.Series:
