@@ -32,9 +32,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group linked by a similarity of 0.8 on five-word shingles."""
+    """Keep the first document of each group linked by a similarity of 0.8 on five-word shingles.
+
+    Rows that share the first id stay once per distinct text.  Rows with a null
+    id have no place in a group; they too stay once per distinct text.
+    """
     found = similar_documents(docs)
-    return docs.join(found.where("id = component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    first = docs.join(found.where("id = component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text"])
+    return first.dropDuplicates(["doc_id", "text"]).unionByName(unnamed)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

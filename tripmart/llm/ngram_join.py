@@ -140,12 +140,12 @@ def _compare(size: int, threshold: Fraction):
 def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of classes (id, grp), and the links between groups that may hold similar classes (a, b)."""
     counted = classes.select(
-        "id", "n", "prefix", F.posexplode("shingles").alias("at", "shingle"), "counted"
-    ).select("id", "n", "prefix", "shingle", (F.col("at") < F.col("counted")).alias("early"))
+        "id", "n", "prefix", "digest", F.posexplode("shingles").alias("at", "shingle"), "counted"
+    ).select("id", "n", "prefix", "digest", "shingle", (F.col("at") < F.col("counted")).alias("early"))
     counts = counted.withColumn("df", F.count("*").over(Window.partitionBy("shingle")))
     shared = F.when(F.col("df") > 1, F.struct(~F.col("early"), F.expr("if(early, df, 0)"), "shingle"))
     prefixes = (
-        counts.groupBy("id", "n", "prefix")
+        counts.groupBy("id", "n", "prefix", "digest")  # texts that share an id can have the same size
         .agg(F.count_if(F.expr("early AND df = 1")).alias("own"), F.collect_list(shared).alias("shared"))
         .where(F.size("shared") > 0)
         .select("id", "n", F.expr("slice(array_sort(shared), 1, greatest(prefix - own, 0))").shingle.alias("shingles"))
