@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tests.rows import green, green_row
 from tripmart.sinks import lake
 from tripmart.sinks.layout import day_clustered
-from tripmart.sinks.tables import append_table, external_table, replace_table, versions
+from tripmart.sinks.tables import append_table, external_table, replace_table
 from tripmart.sources import jdbc
 from tripmart.sources.seed import load_zone_seed
 from tripmart.sources.urls import fetch_lines
@@ -59,14 +59,31 @@ def test_a_failed_replacement_leaves_the_old_rows(spark):
     assert _rows(spark.table(f"{db}.t")) == _rows(old)
 
 
-def test_a_replaced_table_is_managed_and_open_readers_keep_their_version(spark):
+def test_a_replaced_table_is_managed_and_open_readers_keep_their_rows(spark):
     db = fresh_database(spark)
     append_table(spark.range(2), f"{db}.t")  # a plain table had the name before
     first = replace_table(spark.range(5), f"{db}.t")
     replace_table(spark.range(7), f"{db}.t")
     assert first.count() == 5 and spark.table(f"{db}.t").count() == 7
-    stored = versions(spark, f"{db}.t")
-    assert len(stored) == 3 and {spark.catalog.getTable(v).tableType for v in stored} == {"MANAGED"}
+    assert spark.catalog.getTable(f"{db}.t").tableType == "MANAGED"
+    assert [t.name for t in spark.catalog.listTables(db)] == ["t"]
+
+
+def test_replaced_tables_take_appended_rows(spark):
+    db = fresh_database(spark)
+    replace_table(spark.range(5), f"{db}.t")
+    replace_table(spark.range(7), f"{db}.t")
+    assert append_table(spark.range(3), f"{db}.t").count() == 10
+    assert replace_table(spark.table(f"{db}.t").where("id < 2"), f"{db}.t").count() == 4
+
+
+def test_replacing_changes_columns_and_partitions(spark):
+    db = fresh_database(spark)
+    replace_table(spark.range(5), f"{db}.t")
+    halves = spark.range(6).select((F.col("id") % 2).alias("half"), F.col("id").alias("n"))
+    for _ in range(2):
+        assert _rows(replace_table(halves, f"{db}.t", ["half"]).select("half", "n")) == _rows(halves)
+    assert replace_table(spark.range(3), f"{db}.t").columns == ["id"]
 
 
 def test_append_twice_doubles_and_batches_are_bounded(spark):

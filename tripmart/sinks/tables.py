@@ -1,9 +1,8 @@
 """Catalog tables and views.
 
-A replaced table is a name over its latest version.  Each version is a managed
-table of its own, and one catalog change points the name to it, so readers
-always find either the old rows or the new ones, and a failed write leaves the
-old rows in place.
+A table is replaced by writing the new rows to a folder of their own first.
+Then the table is pointed to that folder in one catalog change, so readers find
+either the old rows or the new ones.  A failed write leaves the old rows in place.
 """
 
 from __future__ import annotations
@@ -16,43 +15,51 @@ from pyspark.sql import DataFrame, SparkSession
 APPEND_BATCH_ROWS = 500_000
 
 
-def _split(table: str) -> tuple[str, str]:
-    db, _, name = table.rpartition(".")
-    return db or "default", name
-
+def _same_layout(spark: SparkSession, table: str, df: DataFrame) -> bool:
+    """Whether ``table`` is an unpartitioned table with the columns of ``df``."""
+    if spark.catalog.getTable(table).tableType != "MANAGED" or any(c.isPartition for c in spark.catalog.listColumns(table)):
+        return False
+    return [(f.name, f.dataType) for f in spark.table(table).schema] == [(f.name, f.dataType) for f in df.schema]
 
-def versions(spark: SparkSession, table: str) -> list[str]:
-    """Stored versions of a replaced table.
 
-    Readers may still use older ones, so replacing a table drops none; the
-    owner of the table drops what is no longer needed.
-    """
-    db, name = _split(table)
-    return [f"{db}.{t.name}" for t in spark.catalog.listTables(db, f"{name}__v_*") if not t.isTemporary]
+def _create_empty(df: DataFrame, table: str, partition_by: list[str]) -> None:
+    """Create the managed ``table`` with the columns of ``df``; it has no folder yet."""
+    spark = df.sparkSession
+    df.where("false").write.format("parquet").partitionBy(*partition_by).saveAsTable(table)
+    folder = spark.sql(f"DESCRIBE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def replace_table(
     df: DataFrame, table: str, partition_by: list[str] | None = None, max_rows_per_file: int = 0
 ) -> DataFrame:
-    """Store ``df`` as ``table``, replacing any old table of that name.
-
-    The rows go to a new version first; then the name is pointed to it in one
-    step.  A plain table that has the name so far stays as a version.
-    ``max_rows_per_file`` of 0 sets no bound.  Returns the stored table.
+    """Store ``df`` as the managed table ``table``, replacing any old table of that name.
+
+    For an unpartitioned table with the same columns the switch is one catalog
+    change.  The catalog can't change columns or partitions together with the
+    folder.  Then the old table steps aside as ``<table>__v_...`` once the new
+    rows are stored, and readers find no rows until the new one is registered.
+    Old rows stay stored for readers that are still at them; whoever owns the
+    table removes them.  ``max_rows_per_file`` of 0 sets no bound.  Returns the
+    stored table.
     """
     spark = df.sparkSession
-    db, name = _split(table)
-    version = f"{db}.{name}__v_{uuid.uuid4().hex[:12]}"
-    writer = df.write.format("parquet").mode("errorifexists").option("maxRecordsPerFile", max_rows_per_file)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(version)
-    exists = spark.catalog.tableExists(f"{db}.{name}")
-    if exists and spark.catalog.getTable(f"{db}.{name}").tableType != "VIEW":
-        spark.sql(f"ALTER TABLE {db}.{name} RENAME TO {db}.{name}__v_{uuid.uuid4().hex[:12]}")
+    db, _, name = table.rpartition(".")
+    db = db or spark.catalog.currentDatabase()
+    table, version = f"{db}.{name}", f"{name}__v_{uuid.uuid4().hex[:12]}"
+    folder = f"{spark.catalog.getDatabase(db).locationUri}/{version}_rows"
+    df.write.partitionBy(*partition_by or []).option("maxRecordsPerFile", max_rows_per_file).parquet(folder)
+    exists = spark.catalog.tableExists(table)
+    if exists and (partition_by or not _same_layout(spark, table, df)):
+        spark.sql(f"ALTER TABLE {table} RENAME TO {db}.{version}")
         exists = False
-    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {db}.{name} AS SELECT * FROM {version}")
-    return spark.table(f"{db}.{name}")
+    if not exists:
+        _create_empty(df, table, partition_by or [])
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{folder}'")
+    if partition_by:
+        spark.sql(f"MSCK REPAIR TABLE {table}")
+    return spark.table(table)
 
 
 def append_table(df: DataFrame, table: str, batch_rows: int = APPEND_BATCH_ROWS) -> DataFrame:

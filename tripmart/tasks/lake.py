@@ -14,6 +14,7 @@ from tripmart.operators.cleaning import clean_fhv, fill_missing_passengers, narr
 from tripmart.plans import backfill
 from tripmart.schemas import BIGINT, FHV_COLUMNS, SERVICE_COLUMNS, ddl
 from tripmart.sinks import lake
+from tripmart.sinks.curve import FEWEST_FILES, along_curve, files_to_open
 from tripmart.sinks.layout import LAYOUT_FILE_ROWS, day_clustered
 from tripmart.sinks.tables import append_table, external_table, replace_table
 from tripmart.sources import csv_lines
@@ -228,6 +229,20 @@ def fhv_lake_tables(spark: SparkSession, tables_dir: str, database: str | None =
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
+def zone_time_layout(
+    spark: SparkSession, tables_dir: str, database: str | None = None, files: int = FEWEST_FILES
+) -> DataFrame:
+    """Store yellow trips so that a filter on pickup zone or pickup day opens few files; the files per value.
+
+    ``sinks.curve.files_for`` gives the number of files for a larger table.
+    """
+    table = f"{database or fresh_database(spark)}.yellow_by_zone_and_day"
+    zone, day = F.col("PULocationID"), F.to_date("tpep_pickup_datetime")
+    trips = along_curve(read_table(spark, tables_dir, YELLOW), [zone, F.unix_date(day)], files)
+    stored = replace_table(trips, table)
+    return files_to_open(stored, {"PULocationID": zone, "pickup_date": day})
+
+
 def narrow_integer_columns(spark: SparkSession, tables_dir: str, database: str | None = None) -> DataFrame:
     """Decide once which for-hire float columns hold whole numbers; store them narrowed."""
     database = database or fresh_database(spark)

@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripmart.tasks import audits, database, ingest, lake, questions, warehouse
+from tripmart.tasks import audits, database, ingest, lake, questions, traffic, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -81,6 +81,10 @@ JOBS: dict[str, Job] = {
     "fhv_bases_in_range": lake.fhv_bases_in_range,
     "fhv_lake_tables": lake.fhv_lake_tables,
     "narrow_integer_columns": lake.narrow_integer_columns,
+    "zone_time_layout": lake.zone_time_layout,
+    "rolling_active_bases": traffic.rolling_active_bases,
+    "recurring_trip_slots": traffic.recurring_trip_slots,
+    "peak_trips_in_progress": traffic.peak_trips_in_progress,
     "jdbc_append": database.jdbc_append,
     "jdbc_scan": database.jdbc_scan,
     "csv_to_database": database.csv_to_database,
