@@ -20,7 +20,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
-from operator import itemgetter
+from math import inf
 
 import numpy as np
 import pandas as pd
@@ -35,22 +35,22 @@ _STRETCH = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w ]|[\d_²])+)| +")
 BYTE_SCORE = -1e6
 
 
-_GAP, _SCORE, _IDS = map(itemgetter, range(3))
-
-
 class _Stretches(dict):
-    """Remembered stretches: loss of the second best segmentation, score and ids of the best."""
+    """Remembered stretches: loss of the second best segmentation and score of the best (doubles), then its ids.
+
+    They are packed as bytes, which take the least memory.  When there are too
+    many, those not asked for since the last time go.
+    """
 
-    def __init__(self, owner: Segmenter, n: int, limit: int):
+    def __init__(self, owner: Segmenter, limit: int):
         super().__init__()
-        self._owner, self._n, self._limit = owner, n, limit
+        self._owner, self._limit, self._older = owner, limit, {}
 
     def __missing__(self, text: str) -> tuple:
-        found = self._owner.stretch(text, min(self._n, 2))
-        if len(self) >= self._limit:
+        if 2 * len(self) >= self._limit:
+            self._older = dict(self)
             self.clear()
-        gap = found[0][0] - found[1][0] if len(found) > 1 else float("inf")
-        entry = self[text] = (gap, *found[0])
+        entry = self[text] = self._older.get(text) or self._owner.best(text)
         return entry
 
 
@@ -60,7 +60,7 @@ class Segmenter:
     ``scores`` are those of ``piece_scores``; without them the model's own count.
     """
 
-    def __init__(self, model: str, scores: bytes | None = None, limit: int = 450_000):
+    def __init__(self, model: str, scores: bytes | None = None, limit: int = 700_000):
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model)
         self._text = [b""] * vocabulary.get_piece_size()
         given = None if scores is None else np.frombuffer(scores, "<f8").tolist()
@@ -81,11 +81,10 @@ class Segmenter:
                 for end in range(1, len(name)):
                     self._pieces.setdefault(name[:end], (0.0, None))
                 self._text[piece] = name.encode()
-        self._limit = limit
-        self._known: dict[int, _Stretches] = {}
+        self._known = _Stretches(self, limit)
 
-    def stretch(self, text: str, n: int) -> tuple[tuple[float, bytes], ...]:
-        """The ``n`` best segmentations of one stretch, with their scores, best first."""
+    def _lattice(self, text: str) -> list[list[tuple]]:
+        """Per position the pieces that end there: best score up to it, start, own score and id (or ids of bytes)."""
         get, size = self._pieces.get, len(text)
         arcs: list[list] = [[] for _ in range(size + 1)]
         so_far = 0.0
@@ -103,9 +102,35 @@ class Segmenter:
                 if end > size:
                     break
                 found = get(text[start:end])
-            so_far = max(arcs[start + 1])[0]
+            here = arcs[start + 1]
+            so_far = here[0][0] if len(here) == 1 else max(here)[0]
+        return arcs
+
+    def best(self, text: str) -> bytes:
+        """What the second best segmentation of a stretch loses, and score and ids of the best.
+
+        The best scores of all prefixes are known, so the first branch left
+        out on the way back tells the second best score without its path.
+        """
+        arcs, at, done, second, path = self._lattice(text), len(text), 0.0, -inf, []
+        while at:
+            here = arcs[at]
+            if len(here) > 1:
+                here.sort(reverse=True)
+                second = max(second, here[1][0] + done)
+            _, at, score, piece = here[0]
+            done += score
+            path.append(piece)
+        ids: list[int] = []
+        for piece in reversed(path):
+            ids.extend(piece) if type(piece) is tuple else ids.append(piece)
+        return struct.pack(f"<2d{len(ids)}I", done - second, done, *ids)
+
+    def stretch(self, text: str, n: int) -> tuple[tuple[float, bytes], ...]:
+        """The ``n`` best segmentations of one stretch, with their scores, best first."""
+        arcs, size = self._lattice(text), len(text)
         out: list[tuple[float, bytes]] = []
-        heap = [(-so_far, size, 0.0, ())]
+        heap = [(-max(arcs[size])[0] if size else 0.0, size, 0.0, ())]
         while heap:
             total, at, done, path = heappop(heap)
             while at:  # the best arc keeps the total, so only the others have to wait in the heap
@@ -124,22 +149,36 @@ class Segmenter:
                 break
         return tuple(out)
 
+    def _solved(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, bytes]:
+        """Stretches of ``text``, what the second best segmentation of each loses, their scores, and all ids."""
+        stretches = _STRETCH.findall(f" {text}" if text else "")
+        parts = list(map(self._known.__getitem__, stretches))
+        numbers = np.frombuffer(b"".join(parts), "<u4")
+        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
+        heads = (np.cumsum(sizes) - sizes)[:, None] + np.arange(4)
+        losses, scores = numbers[heads].view("<f8").T
+        is_id = np.ones(len(numbers), bool)
+        is_id[heads] = False
+        return stretches, losses, scores, numbers[is_id].tobytes()
+
+    def best_with_lead(self, text: str) -> tuple[float, float, bytes]:
+        """Score and lead (infinite without a second one) of the best segmentation, and its ids."""
+        _, losses, scores, ids = self._solved(text)
+        return float(scores.sum()), float(losses.min(initial=inf)), ids
+
     def encode(self, text: str, n: int = 1) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of ``text``, as scores and little-endian unsigned 32-bit ids, best first."""
-        known = self._known.get(n) or self._known.setdefault(n, _Stretches(self, n, self._limit))
-        stretches = _STRETCH.findall(f" {text}" if text else "")
-        parts = list(map(known.__getitem__, stretches))
-        first = sum(map(_SCORE, parts))
-        out = [(first, b"".join(map(_IDS, parts)))]
-        if n > 1 and parts:
+        stretches, losses, scores, best = self._solved(text)
+        first = float(scores.sum())
+        out = [(first, best)]
+        if n > 1 and stretches:
             # A runner-up changes at most n - 1 stretches, and only those where that costs least.
-            gaps = list(map(_GAP, parts))
             mixes: list[tuple[float, tuple]] = [(0.0, ())]
-            for k in nsmallest(n - 1, range(len(parts)), key=gaps.__getitem__):
-                options = [(parts[k][1] - score, ((k, ids),)) for score, ids in self.stretch(stretches[k], n)]
+            for k in np.argsort(losses, kind="stable")[: n - 1].tolist():
+                options = [(float(scores[k]) - score, ((k, ids),)) for score, ids in self.stretch(stretches[k], n)]
                 mixes = nsmallest(n, ((a + b, x + y) for a, x in mixes for b, y in options))
             for loss, changes in mixes[1:]:
-                ids = list(map(_IDS, parts))
+                ids = [self._known[stretch][16:] for stretch in stretches]
                 for k, other in changes:
                     ids[k] = other
                 out.append((first - loss, b"".join(ids)))
@@ -226,9 +265,8 @@ def segmented(model: str, text: Column, scores: bytes | None = None) -> Column:
     def segment(texts: pd.Series) -> pd.DataFrame:
         known, rows = segmenter(model, scores), []
         for t in texts:
-            best = known.encode(t, 2) if t is not None else [(None, None)]
-            score, ids = best[0]
-            rows.append((score, ids, score - best[1][0] if len(best) > 1 else None, None if t is None else known.decode(ids) == t))
+            score, lead, ids = known.best_with_lead(t) if t is not None else (None, inf, None)
+            rows.append((score, ids, lead if lead < inf else None, None if t is None else known.decode(ids) == t))
         return pd.DataFrame(rows, columns=["score", "ids", "lead", "exact"])
 
     return segment(text)
