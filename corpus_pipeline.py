@@ -38,9 +38,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
     id have no place in a group; they too stay once per distinct text.
     """
     found = similar_documents(docs)
-    first = docs.join(found.where("id = component").select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi")
+    firsts = found.where("id = component").groupBy(F.col("id").alias("doc_id")).agg(F.count("*").alias("_texts"))
+    kept = docs.join(firsts, "doc_id").select(*docs.columns, "_texts")
     unnamed = docs.where("doc_id IS NULL").dropDuplicates(["text"])
-    return first.dropDuplicates(["doc_id", "text"]).unionByName(unnamed)
+    # Few ids repeat, so only their texts are compared.
+    repeated = kept.where("_texts > 1").dropDuplicates(["doc_id", "text"])
+    return kept.where("_texts = 1").union(repeated).drop("_texts").unionByName(unnamed)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
