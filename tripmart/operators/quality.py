@@ -6,11 +6,13 @@ table, and ``enforce`` stops a build when an error-severity test fails.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+log = logging.getLogger(__name__)
 
 
 class DataTestError(RuntimeError):
@@ -80,11 +82,18 @@ def quality_report(tests: list[DataTest]) -> DataFrame:
     )
 
 
+def log_errors(report: DataFrame) -> list[str]:
+    """Log each failed error-severity test of ``report`` as an error; returns their descriptions."""
+    failed = report.where(F.col("status") == "error").collect()
+    found = [f"{r.test_name}({r.model}.{r.column_name})={r.n_failures}" for r in failed]
+    for test in found:
+        log.error("data test failed: %s", test)
+    return found
+
+
 def enforce(report: DataFrame) -> DataFrame:
     """Raise ``DataTestError`` if any error-severity test failed; else return the report."""
-    errors = report.where(F.col("status") == "error")
-    failed = errors.select("test_name", "model", "column_name", "n_failures").collect()
+    failed = log_errors(report)
     if failed:
-        names = ", ".join(f"{r.test_name}({r.model}.{r.column_name})={r.n_failures}" for r in failed)
-        raise DataTestError(f"error-severity data tests failed: {names}")
+        raise DataTestError(f"error-severity data tests failed: {', '.join(failed)}")
     return report

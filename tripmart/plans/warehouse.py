@@ -23,6 +23,7 @@ from tripmart.operators.quality import (
     check_relationships,
     check_unique,
     enforce,
+    log_errors,
 )
 from tripmart.plans import models
 from tripmart.sinks.tables import publish_view, replace_table
@@ -173,7 +174,7 @@ def build(
     Staging is published as views, the other models are written as tables
     (each fully rebuilt).  With ``raise_on_error`` an error-severity test
     failure raises ``DataTestError`` after the tables are written, the way a
-    build followed by its tests fails.
+    build followed by its tests fails; otherwise it is logged as an error.
     """
     green = publish_staged(models.stage_trips(green_raw, "green"), "stg_green_tripdata", database)
     yellow = publish_staged(models.stage_trips(yellow_raw, "yellow"), "stg_yellow_tripdata", database)
@@ -183,8 +184,7 @@ def build(
     fhv_facts = replace_table(models.fact_fhv_trips(fhv, zones), f"{database}.fact_fhv_trips")
     mart = replace_table(models.monthly_zone_revenue(facts), f"{database}.dim_monthly_zone_revenue")
     report = replace_table(project_quality_report(green, yellow, lookup, mart), f"{database}.data_test_results")
-    if raise_on_error:
-        enforce(report)
+    enforce(report) if raise_on_error else log_errors(report)
     return Warehouse(green, yellow, fhv, zones, facts, fhv_facts, mart, report)
 
 

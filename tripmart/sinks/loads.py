@@ -33,7 +33,7 @@ def _ledger_table(table: str) -> str:
     return f"{table}__loads"
 
 
-def _row_digests(columns: list[str]) -> list[Column]:
+def row_digests(columns: list[str]) -> list[Column]:
     """Two independent hashes of a whole row; a null differs from a missing neighbour's value."""
     values = [F.col(f"`{c}`") for c in columns]
     values += [v.isNull() for v in values]
@@ -47,7 +47,7 @@ def file_contents(rows: DataFrame, files: DataFrame) -> DataFrame:
     The sums combine map-side: a file that holds a third of all rows shuffles no
     more than any other.
     """
-    first, second = _row_digests([c for c in rows.columns if c != "source_file"])
+    first, second = row_digests([c for c in rows.columns if c != "source_file"])
     sums = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows"), F.sum(first).alias("a"), F.sum(second).alias("b"))
     n_rows = F.coalesce("n_rows", F.lit(0))
     return files.select("source_file").distinct().join(sums, "source_file", "left").select(

@@ -58,6 +58,13 @@ def ingest_batch(lines: DataFrame, batch_id: int, lake_root: str, quarantine_roo
             quarantine_root,
         )
         parsed.unpersist()
+    known = F.col("source_file").rlike(f"(^|/)({'|'.join(SERVICE_COLUMNS)})_tripdata_")
+    unknown = lines.where(~known).select(
+        "source_file", "line_number", "line",
+        F.nullif(file_service("source_file"), F.lit("")).alias("service"),
+        file_year("source_file").alias("year"), file_month("source_file").alias("month"), F.lit(batch_id).alias("ingest_batch"),
+    )
+    _write_batch(unknown, f"{quarantine_root}_unknown")
 
 
 def start(

@@ -11,6 +11,7 @@ from tripmart.operators.quality import (
     check_not_null,
     check_relationships,
     check_unique,
+    log_errors,
 )
 from tripmart.plans import models, warehouse
 from tripmart.schemas import SERVICE_COLUMNS
@@ -173,7 +174,7 @@ def unaccepted_payment_types(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The project's eleven data tests graded as pass, warn or error."""
+    """The project's eleven data tests graded as pass, warn or error; errors are logged as such."""
     database = fresh_database(spark)
     green, yellow = (
         warehouse.publish_staged(_staged(spark, tables_dir, service), f"stg_{service}_tripdata", database)
@@ -181,9 +182,11 @@ def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     lookup = read_table(spark, tables_dir, ZONES)
     mart = models.monthly_zone_revenue(models.fact_trips(green, yellow, models.dim_zones(lookup)))
-    return replace_table(
+    report = replace_table(
         warehouse.project_quality_report(green, yellow, lookup, mart), f"{database}.data_test_results"
     )
+    log_errors(report)
+    return report
 
 
 def files_to_revenue_mart(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
