@@ -139,13 +139,14 @@ def _compare(size: int, threshold: Fraction):
 
 def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of classes (id, grp), and the links between groups that may hold similar classes (a, b)."""
+    # Half a digest tells texts of one id and size apart, and keeps the many rows small.
     counted = classes.select(
-        "id", "n", "prefix", "digest", F.posexplode("shingles").alias("at", "shingle"), "counted"
-    ).select("id", "n", "prefix", "digest", "shingle", (F.col("at") < F.col("counted")).alias("early"))
+        "id", "n", "prefix", F.hash("digest", "digest2").alias("mark"), F.posexplode("shingles").alias("at", "shingle"), "counted"
+    ).select("id", "n", "prefix", "mark", "shingle", (F.col("at") < F.col("counted")).alias("early"))
     counts = counted.withColumn("df", F.count("*").over(Window.partitionBy("shingle")))
     shared = F.when(F.col("df") > 1, F.struct(~F.col("early"), F.expr("if(early, df, 0)"), "shingle"))
     prefixes = (
-        counts.groupBy("id", "n", "prefix", "digest")  # texts that share an id can have the same size
+        counts.groupBy("id", "n", "prefix", "mark")
         .agg(F.count_if(F.expr("early AND df = 1")).alias("own"), F.collect_list(shared).alias("shared"))
         .where(F.size("shared") > 0)
         .select("id", "n", F.expr("slice(array_sort(shared), 1, greatest(prefix - own, 0))").shingle.alias("shingles"))
@@ -187,12 +188,12 @@ def similar_documents(
     columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     schema = "id long, n long, digest long, digest2 long, prefix long, counted long, shingles array<long>"
     described = Stored(columns.mapInArrow(_describe(shingle_words, part), schema), "shingles")
-    rows = described.df
-    known = rows.where("n > 0 AND id IS NOT NULL")
-    classes = known.groupBy("n", "digest", "digest2").agg(
+    rows = Stored(described.df.select("id", "n", "digest", "digest2"), "sets").df
+    classes = described.df.where("n > 0 AND id IS NOT NULL").groupBy("n", "digest", "digest2").agg(
         F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("counted").alias("counted"), F.first("shingles").alias("shingles")
     )
     groups, postings = _candidates(classes)
+    described.drop()
     sets = components(_group_links(postings, part))
     members = (
         groups.join(sets, F.col("grp") == F.col("node"), "left")
@@ -215,7 +216,8 @@ def similar_documents(
         .sortWithinPartitions("cell", "i", "j")
         .mapInArrow(_compare(shingle_words, part), "a long, b long")
     )
-    same = known.select("id", "n", "digest", "digest2").join(classes.select("n", "digest", "digest2", F.col("id").alias("first_id")), ["n", "digest", "digest2"])
+    known = rows.where("n > 0 AND id IS NOT NULL")
+    same = known.join(known.groupBy("n", "digest", "digest2").agg(F.min("id").alias("first_id")), ["n", "digest", "digest2"])
     found = components(links.union(same.where("id != first_id").select("first_id", "id")))
     return rows.select("id", F.col("n").alias("n_shingles")).join(found, F.col("id") == F.col("node"), "left").select(
         "id", "n_shingles", F.coalesce("component", "id").alias("component")
