@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tripmart.plans.models import STAGED_TRIP_COLUMNS, stage_trips
 from tripmart.schemas import TIME_COLUMNS
 from tripmart.streaming.zone_revenue import BATCH_BYTES, SERVICE_TYPES, month_id
+from tripmart.workspace import path_exists
 
 KEY = ["VendorID", "_pickup"]
 
@@ -28,8 +29,7 @@ KEY = ["VendorID", "_pickup"]
 def _stored_batch(batch: DataFrame, folder: str) -> DataFrame:
     """The batch's records with a number each, stored on the first call and read again on later ones."""
     spark = batch.sparkSession
-    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder}/_SUCCESS")
-    if not done.getFileSystem(spark._jsc.hadoopConfiguration()).exists(done):
+    if not path_exists(spark, f"{folder}/_SUCCESS"):
         batch.withColumn("_record", F.monotonically_increasing_id()).write.mode("overwrite").parquet(folder)
     return spark.read.schema(f"{batch.schema.toDDL()}, _record BIGINT").parquet(folder)
 

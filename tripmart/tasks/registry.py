@@ -26,6 +26,7 @@ JOBS: dict[str, Job] = {
     "check_relationships": warehouse.orphan_zone_ids,
     "check_accepted_values": warehouse.unaccepted_payment_types,
     "quality_report": warehouse.data_test_report,
+    "data_test_history": warehouse.data_test_history,
     "trip_count": questions.trip_count,
     "trips_on_day": questions.trips_on_day,
     "longest_trip_day": questions.longest_trip_day,

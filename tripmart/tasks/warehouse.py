@@ -13,7 +13,7 @@ from tripmart.operators.quality import (
     check_unique,
     log_errors,
 )
-from tripmart.plans import models, warehouse
+from tripmart.plans import models, quality_history, warehouse
 from tripmart.schemas import SERVICE_COLUMNS
 from tripmart.sinks import lake
 from tripmart.sinks.tables import publish_view, replace_table
@@ -189,6 +189,27 @@ def data_test_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return report
 
 
+def data_test_history(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
+    """Result of every data test after each month's taxi files, each month testing only what it adds.
+
+    What later months need is kept at ``root``.  Errors are logged as such, and
+    later months are still tested.
+    """
+    root = root or fresh_folder(spark, "tested-trips")
+    trips = {"green": read_table(spark, tables_dir, GREEN), "yellow": read_table(spark, tables_dir, YELLOW)}
+    lookup = read_table(spark, tables_dir, ZONES)
+    arrived = F.expr("year * 100 + month").alias("month")
+    files = [lake.with_file_month(rows.select("source_file").distinct()).select(arrived) for rows in trips.values()]
+    months = sorted(r.month for r in files[0].union(files[1]).distinct().collect())
+    for month in months:
+        name = f"_tripdata_{month // 100:04d}-{month % 100:02d}"
+        delivered = {service: rows.where(F.col("source_file").contains(name)) for service, rows in trips.items()}
+        quality_history.add_month(delivered, lookup, root, month)
+    results = replace_table(quality_history.results_by_month(spark, root, months), f"{fresh_database(spark)}.data_test_history")
+    log_errors(results)
+    return results
+
+
 def files_to_revenue_mart(spark: SparkSession, tables_dir: str, root: str | None = None) -> DataFrame:
     """Take the delivered CSV files of all services through the lake and the star schema to the revenue mart.
 
