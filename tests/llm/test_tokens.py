@@ -27,11 +27,12 @@ def segmenter() -> Segmenter:
     return Segmenter(PIECES)
 
 
-def test_ids_equal_those_of_the_tokenizer_file():
+@pytest.mark.parametrize("control", [True, False])
+def test_ids_equal_those_of_the_tokenizer_file(control):
     reference = Tokenizer.from_file(os.path.join(FOLDER, "byte_bpe_50k.json"))
-    reference.encode_special_tokens = True
-    for text in TEXTS[1:]:
-        assert np.frombuffer(encoder(RANKS)(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
+    reference.encode_special_tokens = not control
+    for text in [*TEXTS[1:], "an end  <|endoftext|>\n <|endoftext|><|endoftext|> and <|endoftext"]:
+        assert np.frombuffer(encoder(RANKS, control)(text), "<u4").tolist() == reference.encode(text, add_special_tokens=False).ids
 
 
 @pytest.mark.parametrize("limits", [Limits(), Limits(tokens=64, segments=2, loss_tokens=40)])

@@ -49,10 +49,14 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
                 yield span_hashes(words.hashes, np.array([a]), np.array([b]))[: b - a]
 
 
+def _first_part(threshold: Fraction) -> int:
+    """Hashes below this one are counted over the corpus: a fixed share of all, large enough to fill most prefixes."""
+    return min(int(min(Fraction(1), Fraction(5, 2) * (1 - threshold)) * 2**64), 2**64 - 1)
+
+
 def _describe(size: int, threshold: Fraction):
-    """Arrow function: id and text to id, set size, set digest, prefix length and the shingles that may be in the prefix."""
-    share = min(Fraction(1), Fraction(5, 2) * (1 - threshold))
-    first_part = np.uint64(min(int(share * 2**64), 2**64 - 1))
+    """Arrow function: id and text to id, set size, set digest and the shingles that may be in the prefix."""
+    first_part = np.uint64(_first_part(threshold))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -62,19 +66,19 @@ def _describe(size: int, threshold: Fraction):
                 prefix = n + -(-n * threshold.numerator // threshold.denominator) * -1 + 1 if n else 0
                 counted = int(np.searchsorted(shingles, first_part))
                 rows.append(
-                    (n, mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64), prefix, counted)
+                    (n, mixed(shingles).sum(dtype=np.uint64), mixed(~shingles).sum(dtype=np.uint64), counted)
                 )
                 lists.append(shingles[: max(prefix, counted)].view(np.int64))
-            table = np.array(rows, np.uint64).reshape(-1, 5).view(np.int64)
+            table = np.array(rows, np.uint64).reshape(-1, 4).view(np.int64)
             ends = np.concatenate(([0], np.cumsum([len(x) for x in lists]))).astype(np.int32)
             flat = np.concatenate(lists) if lists else np.zeros(0, np.int64)
             yield pa.record_batch(
                 [
                     batch.column(0).cast(pa.int64()),
-                    *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(5)),
+                    *(pa.array(np.ascontiguousarray(table[:, k])) for k in range(4)),
                     pa.ListArray.from_arrays(pa.array(ends), pa.array(flat)),
                 ],
-                ["id", "n", "digest", "digest2", "prefix", "counted", "shingles"],
+                ["id", "n", "digest", "digest2", "counted", "shingles"],
             )
 
     return run
@@ -137,19 +141,23 @@ def _compare(size: int, threshold: Fraction):
     return run
 
 
-def _candidates(classes: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups of classes (id, grp), and the links between groups that may hold similar classes (a, b)."""
+def _candidates(classes: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """Groups of classes (id, grp, n), and the shingles by which similar groups meet (grp, n, shingle)."""
     # Half a digest tells texts of one id and size apart, and keeps the many rows small.
-    counted = classes.select(
-        "id", "n", "prefix", F.hash("digest", "digest2").alias("mark"), F.posexplode("shingles").alias("at", "shingle"), "counted"
-    ).select("id", "n", "prefix", "mark", "shingle", (F.col("at") < F.col("counted")).alias("early"))
-    counts = counted.withColumn("df", F.count("*").over(Window.partitionBy("shingle")))
-    shared = F.when(F.col("df") > 1, F.struct(~F.col("early"), F.expr("if(early, df, 0)"), "shingle"))
+    listed = classes.select("id", "n", "counted", F.hash("digest", "digest2").alias("mark"), F.explode("shingles").alias("shingle"))
+    counts = listed.withColumn("df", F.count("*").over(Window.partitionBy("shingle")))
+    # Stored hashes are signed; flipping the top bit restores their unsigned order.
+    flip = -(1 << 63)
+    late = F.col("shingle").bitwiseXOR(F.lit(flip)) >= F.lit(_first_part(threshold) + flip)
+    shared = F.struct(late.alias("late"), F.when(late, 0).otherwise(F.col("df")).alias("df"), "shingle")
+    # A shingle that no other class has only takes up a place in the prefix, so it is subtracted and never shuffled again.
+    own = F.col("counted") - F.size(F.filter("shared", lambda x: ~x["late"]))
+    prefix = F.col("n") - F.ceil(F.col("n") * threshold.numerator / threshold.denominator) + 1
     prefixes = (
-        counts.groupBy("id", "n", "prefix", "mark")
-        .agg(F.count_if(F.expr("early AND df = 1")).alias("own"), F.collect_list(shared).alias("shared"))
-        .where(F.size("shared") > 0)
-        .select("id", "n", F.expr("slice(array_sort(shared), 1, greatest(prefix - own, 0))").shingle.alias("shingles"))
+        counts.where("df > 1")
+        .groupBy("id", "n", "counted", "mark")
+        .agg(F.collect_list(shared).alias("shared"))
+        .select("id", "n", F.slice(F.array_sort("shared"), F.lit(1), F.greatest(prefix - own, F.lit(0)).cast("int")).shingle.alias("shingles"))
         .where(F.size("shingles") > 0)
     )
     prefixes = Stored(
@@ -186,13 +194,13 @@ def similar_documents(
     """
     part = Fraction(threshold)
     columns = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    schema = "id long, n long, digest long, digest2 long, prefix long, counted long, shingles array<long>"
+    schema = "id long, n long, digest long, digest2 long, counted long, shingles array<long>"
     described = Stored(columns.mapInArrow(_describe(shingle_words, part), schema), "shingles")
     rows = Stored(described.df.select("id", "n", "digest", "digest2"), "sets").df
     classes = described.df.where("n > 0 AND id IS NOT NULL").groupBy("n", "digest", "digest2").agg(
-        F.min("id").alias("id"), F.first("prefix").alias("prefix"), F.first("counted").alias("counted"), F.first("shingles").alias("shingles")
+        F.min("id").alias("id"), F.first("counted").alias("counted"), F.first("shingles").alias("shingles")
     )
-    groups, postings = _candidates(classes)
+    groups, postings = _candidates(classes, part)
     described.drop()
     sets = components(_group_links(postings, part))
     members = (

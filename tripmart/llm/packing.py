@@ -122,11 +122,11 @@ class Packer:
         self._waiting = [p for p, waits in zip(pieces, left) if waits]
 
 
-def _pack(ranks: str, limits: Limits, end_id: int):
+def _pack(ranks: str, limits: Limits, end_id: int, control: bool):
     """Arrow function: (document, text, prompt) to a row for each piece of each sequence."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, packer = encoder(ranks), Packer(limits)
+        encode, packer = encoder(ranks, control), Packer(limits)
         end = np.array([end_id], "<u4").tobytes()
         first_id = TaskContext.get().partitionId() << 36
         held: dict[int, list] = {}  # row: its document, ids, and ids not yet packed
@@ -185,6 +185,7 @@ def pack(
     prompt_col: str | None = None,
     limits: Limits = Limits(),
     end_id: int = 0,
+    control: bool = True,
 ) -> DataFrame:
     """Pack every row's tokens (of the vocabulary in the file ``ranks``), closed by ``end_id``, into sequences within ``limits``.
 
@@ -194,7 +195,8 @@ def pack(
     ``sequence_id`` and ``offset`` (its place there, without gaps from 0).
     Documents are cut where that fills a sequence.  The tokens of
     ``prompt_col`` come first and bear no loss.  Null and empty texts consist of
-    ``end_id`` alone.  Equal rows are packed as often as they occur.
+    ``end_id`` alone.  A control token spelled out in a text counts as that
+    token, or as ordinary text if ``control`` is off.  Equal rows are packed as often as they occur.
     """
     names = [c for c in docs.columns if c not in (text_col, prompt_col)]
     rows = docs.select(
@@ -205,4 +207,4 @@ def pack(
     schema = T.StructType([rows.schema["document"]])
     for name, kind in (("start", "long"), ("ids", "binary"), ("document_tokens", "long"), ("sequence_id", "long"), ("offset", "long")):
         schema.add(name, kind)
-    return rows.mapInArrow(_pack(ranks, limits, end_id), schema)
+    return rows.mapInArrow(_pack(ranks, limits, end_id, control), schema)
