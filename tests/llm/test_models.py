@@ -55,6 +55,42 @@ def test_toxicity_on_unseen_texts(spark):
     assert toxicity.train(docs.where("toxic = 0")).score("zorkel") < 0.5
 
 
+def test_toxicity_finds_many_rare_insults(spark):
+    """Made-up insults, each in about one of thirty toxic texts; a toxic text copied often makes no voters of its own words."""
+    pick = random.Random(8)
+    word = lambda: "".join(pick.choices("abcdefghij", k=6))
+    insults = ["".join(pick.choices("klmnopqrst", k=7)) for _ in range(100)]
+    rows = []
+    for k in range(2400):
+        words = [word() for _ in range(30)]
+        if k % 2:
+            words[3:6] = pick.sample(insults, 3)
+        rows.append((" ".join(words), k % 2, k))
+    copied = [word() for _ in range(60)]
+    rows += [(" ".join([*copied, f"copy{k}"]), 1, 0) for k in range(200)]
+    docs = spark.createDataFrame(rows, "text string, toxic int, k int").repartition(4)
+    model = toxicity.train(docs.where("k < 1800"))
+    found = docs.where("k >= 1800").select("toxic", toxicity.toxicity(model, F.col("text")).alias("score")).collect()
+    assert np.mean([r["score"] >= 0.5 for r in found if r["toxic"]]) > 0.95
+    assert np.mean([r["score"] < 0.5 for r in found if not r["toxic"]]) > 0.99
+    assert not set(copied) & model.weights.keys()
+
+
+def test_label_model_needs_no_labels():
+    """Ten voters that echo each other weigh like one, and silence means clean."""
+    votes = np.zeros((100, 12))
+    votes[:20, :10] = 1
+    votes[15:30, 10:] = 1
+    found = toxicity.label_posteriors(votes, np.ones(100), np.tile([0.2, 0.001], (12, 1)))
+    assert (found[:30] > 0.5).all() and (found[30:] < 0.1).all()
+
+
+def test_signals_of_words_stems_and_patterns():
+    held = toxicity.signals("ABC DEF! b*d!!", [r for w in ("zorken", "zorkel") for r in toxicity.roots(w)])
+    assert {"zorken", "zork*", "zork*2", "zorke*2", "masked word", "shouting", "piled-up marks"} <= held
+    assert "zork*3" not in held and "zorken2" not in held
+
+
 def test_fingerprints_survive_shifts():
     pick = random.Random(1)
     text = "".join(pick.choices("abcdefgh ", k=4000))

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from tripmart.llm.components import components
 from tripmart.llm.ngram_join import similar_documents
-from tripmart.llm.substring_dedup import remove_repeats
+from tripmart.llm.substring_dedup import remove_repeats, without_words
 
 SCHEMA = "doc_id long, text string, id long, document string, cell int"
 
@@ -92,6 +93,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert found[0]["document"]["document"] == "x"
 
 
+def test_cut_texts_keep_their_layout(spark):
+    passage = " ".join(f"w{k}" for k in range(50))
+    texts = [passage, f"One:\n\n  first\n{passage}\n\tthen é\n", f"\n{passage}", f"{passage} {passage}\n\nend ", None, " \n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["document"]["doc_id"]: r["kept"] for r in remove_repeats(docs, layout=True).collect()}
+    assert found == {0: passage, 1: "One:\n\n  first\nthen é\n", 2: "\n", 3: "end ", 4: "", 5: " \n"}
+    places = np.array([0, 2, 4])
+    assert without_words(b"a b c", places, places + 1, np.array([False, True, False])) == b"b "
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], SCHEMA)
     assert similar_documents(nothing).collect() == []

@@ -88,7 +88,17 @@ def _windows(window: int):
     return run
 
 
-def _cut():
+def without_words(text: bytes, starts: np.ndarray, ends: np.ndarray, keep: np.ndarray) -> bytes:
+    """``text`` without the words not in ``keep`` and the white space after them; all other bytes stay."""
+    change = np.flatnonzero(np.diff(keep.astype(np.int8), prepend=1, append=1))
+    parts, at = [], 0
+    for first, after in zip(change[::2], change[1::2]):
+        parts.append(text[at : starts[first]])
+        at = starts[after] if after < len(keep) else ends[-1]
+    return b"".join([*parts, text[at:]])
+
+
+def _cut(layout: bool):
     """Arrow function: drop the words in ``spans`` (last column) from ``text`` (the one before)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,8 +116,12 @@ def _cut():
                         np.add.at(change, spans.values.field(0).to_numpy(), 1)
                         np.add.at(change, spans.values.field(1).to_numpy(), -1)
                     keep = np.cumsum(change[:-1]) == 0
-                    raw = texts[a + row].as_py().split()
-                    kept_texts.append(b" ".join([w for w, k in zip(raw, keep.tolist()) if k] if not keep.all() else raw))
+                    raw = texts[a + row].as_py()
+                    if layout:
+                        begin = words.texts[row]
+                        kept_texts.append(without_words(raw, words.starts[low:high] - begin, words.ends[low:high] - begin, keep))
+                    else:
+                        kept_texts.append(b" ".join([w for w, k in zip(raw.split(), keep.tolist()) if k]))
                     counts.append((n, n - int(keep.sum())))
             numbers = np.array(counts, np.int64).reshape(-1, 2)
             yield pa.record_batch(
@@ -119,13 +133,14 @@ def _cut():
 
 
 def remove_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, kmer: int = 10
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = 50, kmer: int = 10, layout: bool = False
 ) -> DataFrame:
     """Drop each word covered by a ``window``-word passage that also starts in a document with a smaller id.
 
     Returns one row per input row: ``document`` (a struct of all its columns,
-    whatever their names), ``kept`` (the words left, joined by one space),
-    ``n_words`` and ``n_removed`` (long).  Words split at ASCII white space and
+    whatever their names), ``kept`` (the words left, joined by one space, or with
+    ``layout`` between their own line breaks and blanks), ``n_words`` and
+    ``n_removed`` (long).  Words split at ASCII white space and
     count as they stand.  Passages are judged on the input, so the first copy
     always stays whole.  Null texts have no words.  Texts shorter than the
     window, repeats inside one document and rows with a null id keep every word.
@@ -170,4 +185,4 @@ def remove_repeats(
     schema = T.StructType(
         [rows.schema["document"], T.StructField("kept", T.StringType()), T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())]
     )
-    return rows.join(spans, ["id", "mark"], "left").select("document", "text", "spans").mapInArrow(_cut(), schema)
+    return rows.join(spans, ["id", "mark"], "left").select("document", "text", "spans").mapInArrow(_cut(layout), schema)
