@@ -47,8 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 50 words that an earlier document has; documents left without a word go."""
-    cut = remove_repeats(docs)
+    """Cut passages of 50 words that an earlier document has; documents left without a word go.
+
+    The rest of a text keeps its line breaks and indentation.
+    """
+    cut = remove_repeats(docs, layout=True)
     text = F.when(F.col("n_removed") > 0, F.col("kept")).otherwise(F.col("document.text"))
     return cut.where("n_removed = 0 OR n_removed < n_words").select(_with_text("document", docs.columns, text))
 
@@ -60,8 +63,11 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataF
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pack the tokens of all documents into training sequences; one row per piece, with its token ids."""
-    pieces = pack(docs, vocabulary("byte_bpe_50k.tiktoken"))
+    """Pack the tokens of all documents into training sequences; one row per piece, with its token ids.
+
+    A control token that a document spells out stays ordinary text, so no text can end a document early.
+    """
+    pieces = pack(docs, vocabulary("byte_bpe_50k.tiktoken"), control=False)
     return pieces.select("document.doc_id", "start", "ids", "document_tokens", "sequence_id", "offset")
 
 
