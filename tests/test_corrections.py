@@ -94,6 +94,13 @@ def test_streamed_trips_are_published_once_even_if_a_batch_runs_twice(spark, mon
     assert sorted(r.reason for r in aside) == ["no_vendor", "repeated", "repeated", "repeated"]
 
 
+def test_streamed_records_are_shuffled_once_more_after_the_decision(spark, monkeypatch):
+    shuffles = []
+    monkeypatch.setattr(staged_trips, "_write", lambda rows, *_: shuffles.append(rows._jdf.queryExecution().executedPlan().toString().count("Exchange")))
+    staged_trips.publish_batch(green(spark, [green_row(), green_row(VendorID=None)]), 0, "green", fresh_folder(spark, "staged"))
+    assert shuffles == [1, 1]
+
+
 def test_failed_data_tests_are_logged_as_errors(spark, odd_tables, caplog):
     with caplog.at_level(logging.ERROR, "tripmart.operators.quality"):
         report = warehouse.data_test_report(spark, odd_tables)

@@ -105,14 +105,28 @@ def stage_trips(raw: DataFrame, service: str, row_cap: int | None = None) -> Dat
     carry no trip type, which is street hail (1).  ``row_cap`` turns on the
     trial mode that keeps only the first rows by ``tripid``.
     """
+    trips = _common_columns(raw, service).where(F.col("VendorID").isNotNull())
+    rest = [c for c in trips.columns if c not in DEDUP_ORDER + ["VendorID", "pickup"]]
+    staged = _staged_columns(first_per_key(trips, ["VendorID", "pickup"], DEDUP_ORDER + sorted(rest)))
+    if row_cap is not None:
+        staged = staged.orderBy("tripid").limit(row_cap)
+    return staged
+
+
+def stage_distinct_trips(raw: DataFrame, service: str) -> DataFrame:
+    """Stage raw trips that are known to have a vendor and a vendor and pickup time of their own, row by row."""
+    return _staged_columns(_common_columns(raw, service))
+
+
+def _common_columns(raw: DataFrame, service: str) -> DataFrame:
+    """Raw trips of either service with the same names for their times, and a trip type."""
     pickup, dropoff = TIME_COLUMNS[service]
     trips = raw.withColumnsRenamed({pickup: "pickup", dropoff: "dropoff"})
-    if "trip_type" not in trips.columns:
-        trips = trips.withColumn("trip_type", F.lit(1).cast("bigint"))
-    trips = trips.where(F.col("VendorID").isNotNull())
-    rest = [c for c in trips.columns if c not in DEDUP_ORDER + ["VendorID", "pickup"]]
-    trips = first_per_key(trips, ["VendorID", "pickup"], DEDUP_ORDER + sorted(rest))
-    staged = trips.select(
+    return trips if "trip_type" in trips.columns else trips.withColumn("trip_type", F.lit(1).cast("bigint"))
+
+
+def _staged_columns(trips: DataFrame) -> DataFrame:
+    return trips.select(
         surrogate_key(F.col("VendorID"), key_time_text("pickup")).alias("tripid"),
         F.col("VendorID").cast("bigint").alias("vendorid"),
         F.col("RatecodeID").cast("bigint").alias("ratecodeid"),
@@ -129,9 +143,6 @@ def stage_trips(raw: DataFrame, service: str, row_cap: int | None = None) -> Dat
         payment_type_description("payment_type").alias("payment_type_description"),
         to_money("congestion_surcharge").alias("congestion_surcharge"),
     )
-    if row_cap is not None:
-        staged = staged.orderBy("tripid").limit(row_cap)
-    return staged
 
 
 def stage_fhv_trips(raw: DataFrame, row_cap: int | None = None) -> DataFrame:
