@@ -68,6 +68,12 @@ def test_peak_counts_carried_trips_and_not_those_that_end_as_others_begin(spark)
     ]
 
 
+def test_peaks_deal_trips_out_before_comparing_them(spark):
+    trips = spark.createDataFrame([(1, NOON, NOON + minutes(10))], "id int, b timestamp_ntz, e timestamp_ntz")
+    plan = peak_in_progress(trips, "b", "e")._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" in plan and "Aggregate" not in plan.rpartition("Exchange")[2]  # what runs on the input's own splits
+
+
 def test_summaries_answer_any_range_of_days(spark):
     pick = random.Random(2)
     first = dt.datetime(2019, 1, 1)

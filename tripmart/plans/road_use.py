@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripmart.functions import round_to_integer
-from tripmart.operators.dedup import first_per_key
 from tripmart.operators.frequent import frequent_combinations
 from tripmart.schemas import TIME_COLUMNS
 
@@ -43,21 +42,31 @@ def peak_in_progress(trips: DataFrame, pickup: str, dropoff: str) -> DataFrame:
     begin don't count.  Starts and ends are first added up per moment, and the
     trips carried over midnight come from the days' totals, so each date is
     worked out on its own and no task sees more than one date's moments.
+
+    Few rows or moments are equal, so comparing them holds nearly all rows of a
+    task.  They are therefore dealt out over all shuffle partitions first, and
+    by a fixed number, as adaptive execution would merge them by their much
+    smaller compressed size.
     """
-    once = trips.dropDuplicates().select(F.col(pickup).alias("begin"), F.col(dropoff).alias("end")).where("end > begin")
-    midnight = F.to_date("begin").cast("timestamp_ntz")
-    steps = [(F.col("begin"), 1), (F.col("end"), -1), (midnight, 0)]
-    changes = once.select(F.inline(F.array(*(F.struct(at.alias("moment"), F.lit(by).alias("change")) for at, by in steps))))
+    parts = int(trips.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = trips.where(F.col(dropoff) > F.col(pickup))
+    once = counted.repartition(parts, *counted.columns).dropDuplicates()
+    steps = F.array(*(F.struct(F.col(at).alias("moment"), F.lit(by).alias("change")) for at, by in ((pickup, 1), (dropoff, -1))))
+    changes = once.select(F.inline(steps)).repartition(parts, "moment")
     moments = changes.groupBy("moment").agg(F.sum("change").alias("change"), F.count_if(F.col("change") == 1).alias("begun"))
-    moments = moments.withColumn("trip_date", F.to_date("moment"))
-    days = moments.groupBy("trip_date").agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    moments = moments.select(F.to_date("moment").alias("trip_date"), "*")
+    days = moments.groupBy("trip_date").agg(F.sum("change").alias("change"))
     earlier_days = Window.orderBy("trip_date").rowsBetween(Window.unboundedPreceding, -1)
-    carried = days.select("trip_date", "begun", F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("carried"))
-    so_far = Window.partitionBy("trip_date").orderBy("moment")
-    under_way = (
-        moments.drop("begun").join(carried.where("begun > 0").drop("begun"), "trip_date")
-        .select("trip_date", "moment", (F.col("carried") + F.sum("change").over(so_far)).alias("peak_trips"))
-        .withColumn("free", -F.col("peak_trips"))
+    carried = days.select(
+        "trip_date",
+        F.col("trip_date").cast("timestamp_ntz").alias("moment"),
+        F.coalesce(F.sum("change").over(earlier_days), F.lit(0)).alias("change"),
+        F.lit(0).alias("begun"),
+    )
+    # Rows of the same moment count together, so the carried trips join what changes at midnight.
+    so_far = Window.partitionBy("trip_date").orderBy("moment").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    under_way = moments.union(carried).repartition(parts, "trip_date").withColumn("under_way", F.sum("change").over(so_far))
+    peaks = under_way.groupBy("trip_date").agg(
+        F.min(F.struct((-F.col("under_way")).alias("free"), "moment")).alias("peak"), F.sum("begun").alias("begun")
     )
-    peaks = first_per_key(under_way, ["trip_date"], ["free", "moment"])
-    return peaks.select("trip_date", "peak_trips", F.col("moment").alias("peak_at"))
+    return peaks.where("begun > 0").select("trip_date", (-F.col("peak.free")).alias("peak_trips"), F.col("peak.moment").alias("peak_at"))
