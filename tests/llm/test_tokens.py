@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from itertools import product
+from zlib import crc32
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tripmart.llm.jobs import piece_segmentations
 from tripmart.llm.packing import Limits, pack
 from tripmart.llm.segmentation import Segmenter, decoded, encoded, piece_scores, segmented
 from tripmart.llm.tokens import encoder
@@ -110,6 +112,21 @@ def test_scores_from_texts_keep_known_words_whole(spark):
     assert np.isclose(best["score"], np.frombuffer(scores)[ids].sum())
 
 
+def test_job_returns_the_next_best_segmentations(spark, tmp_path, monkeypatch):
+    monkeypatch.setenv("TOKENIZER_DIR", FOLDER)
+    docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    known = Segmenter(PIECES, piece_scores(PIECES, docs))
+    for r in piece_segmentations(spark, str(tmp_path), 3).collect():
+        text = TEXTS[r["doc_id"]]
+        if text is None:
+            assert r["next_best"] is None
+            continue
+        expected = known.encode(text, 3)[1:]
+        assert [(o["score"], o["ids_crc32"]) for o in r["next_best"]] == [(s, crc32(ids)) for s, ids in expected]
+        assert all(o["round_trip"] for o in r["next_best"])
+
+
 def test_segmentation_round_trip(spark):
     docs = spark.createDataFrame([(t,) for t in TEXTS], "text string")
     both = docs.select("text", encoded(PIECES, F.col("text"), 3).alias("best")).select("text", F.explode_outer("best.ids").alias("ids"))

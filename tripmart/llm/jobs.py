@@ -99,12 +99,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
-def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best segmentation of every document into pieces, the lead over the second best, and whether it decodes to the text."""
+def piece_segmentations(spark: SparkSession, tables_dir: str, n: int = 2) -> DataFrame:
+    """The ``n`` best segmentations of every document into pieces, the best one's lead, and whether they decode to the text."""
     model = vocabulary("piece_bpe_32k.model")
     docs = read_table(spark, tables_dir, "documents")
     scores = segmentation.piece_scores(model, docs)
-    found = docs.select("doc_id", segmentation.segmented(model, F.col("text"), scores).alias("best"))
+    found = docs.select("doc_id", segmentation.segmented(model, F.col("text"), scores, n).alias("best"))
     return found.select(
         "doc_id",
         (F.octet_length("best.ids") / 4).cast("long").alias("n_pieces"),
@@ -112,6 +112,15 @@ def piece_segmentations(spark: SparkSession, tables_dir: str) -> DataFrame:
         "best.score",
         "best.lead",
         F.col("best.exact").alias("round_trip"),
+        F.transform(
+            "best.others",
+            lambda o: F.struct(
+                (F.octet_length(o["ids"]) / 4).cast("long").alias("n_pieces"),
+                F.crc32(o["ids"]).alias("ids_crc32"),
+                o["score"].alias("score"),
+                o["exact"].alias("round_trip"),
+            ),
+        ).alias("next_best"),
     )
 
 

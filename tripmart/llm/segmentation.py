@@ -82,6 +82,7 @@ class Segmenter:
                     self._pieces.setdefault(name[:end], (0.0, None))
                 self._text[piece] = name.encode()
         self._known = _Stretches(self, limit)
+        self._options = lru_cache(50_000)(self.stretch)
 
     def _lattice(self, text: str) -> list[list[tuple]]:
         """Per position the pieces that end there: best score up to it, start, own score and id (or ids of bytes)."""
@@ -149,8 +150,8 @@ class Segmenter:
                 break
         return tuple(out)
 
-    def _solved(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, bytes]:
-        """Stretches of ``text``, what the second best segmentation of each loses, their scores, and all ids."""
+    def _solved(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, bytes, np.ndarray]:
+        """Stretches of ``text``, what the second best segmentation of each loses, their scores, all ids, and each one's number of ids."""
         stretches = _STRETCH.findall(f" {text}" if text else "")
         parts = list(map(self._known.__getitem__, stretches))
         numbers = np.frombuffer(b"".join(parts), "<u4")
@@ -159,29 +160,26 @@ class Segmenter:
         losses, scores = numbers[heads].view("<f8").T
         is_id = np.ones(len(numbers), bool)
         is_id[heads] = False
-        return stretches, losses, scores, numbers[is_id].tobytes()
-
-    def best_with_lead(self, text: str) -> tuple[float, float, bytes]:
-        """Score and lead (infinite without a second one) of the best segmentation, and its ids."""
-        _, losses, scores, ids = self._solved(text)
-        return float(scores.sum()), float(losses.min(initial=inf)), ids
+        return stretches, losses, scores, numbers[is_id].tobytes(), sizes - 4
 
     def encode(self, text: str, n: int = 1) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of ``text``, as scores and little-endian unsigned 32-bit ids, best first."""
-        stretches, losses, scores, best = self._solved(text)
+        stretches, losses, scores, best, sizes = self._solved(text)
         first = float(scores.sum())
         out = [(first, best)]
         if n > 1 and stretches:
             # A runner-up changes at most n - 1 stretches, and only those where that costs least.
             mixes: list[tuple[float, tuple]] = [(0.0, ())]
             for k in np.argsort(losses, kind="stable")[: n - 1].tolist():
-                options = [(float(scores[k]) - score, ((k, ids),)) for score, ids in self.stretch(stretches[k], n)]
+                options = [(float(scores[k]) - score, ((k, ids),)) for score, ids in self._options(stretches[k], n)]
                 mixes = nsmallest(n, ((a + b, x + y) for a, x in mixes for b, y in options))
+            stops = np.cumsum(4 * sizes)
             for loss, changes in mixes[1:]:
-                ids = [self._known[stretch][16:] for stretch in stretches]
-                for k, other in changes:
-                    ids[k] = other
-                out.append((first - loss, b"".join(ids)))
+                ids, at = [], 0
+                for k, other in sorted(changes):
+                    ids += [best[at : stops[k] - 4 * sizes[k]], other]
+                    at = stops[k]
+                out.append((first - loss, b"".join([*ids, best[at:]])))
         return out
 
     def decode(self, ids: bytes) -> str:
@@ -254,19 +252,24 @@ def decoded(model: str, ids: Column) -> Column:
     return decode(ids)
 
 
-def segmented(model: str, text: Column, scores: bytes | None = None) -> Column:
-    """Column (score, ids, lead, exact) of the best segmentation.
+def segmented(model: str, text: Column, scores: bytes | None = None, n: int = 2) -> Column:
+    """Column (score, ids, lead, exact, others) of the best segmentation and the ``n`` - 1 next best, two at least.
 
     ``lead`` is its score less the second best one's, null if there is no other;
-    ``exact`` tells whether the ids decode to the text.  Null for a null text.
+    ``exact`` tells whether the ids decode to the text.  ``others`` are the next
+    best with their score, ids and ``exact``, best first.  Null for a null text.
     """
 
-    @F.pandas_udf("struct<score: double, ids: binary, lead: double, exact: boolean>")
+    @F.pandas_udf("struct<score: double, ids: binary, lead: double, exact: boolean, others: array<struct<score: double, ids: binary, exact: boolean>>>")
     def segment(texts: pd.Series) -> pd.DataFrame:
         known, rows = segmenter(model, scores), []
         for t in texts:
-            score, lead, ids = known.best_with_lead(t) if t is not None else (None, inf, None)
-            rows.append((score, ids, lead if lead < inf else None, None if t is None else known.decode(ids) == t))
-        return pd.DataFrame(rows, columns=["score", "ids", "lead", "exact"])
+            if t is None:
+                rows.append((None,) * 5)
+                continue
+            (score, ids), *others = known.encode(t, max(n, 2))
+            found = [{"score": s, "ids": i, "exact": known.decode(i) == t} for s, i in others]
+            rows.append((score, ids, score - others[0][0] if others else None, known.decode(ids) == t, found))
+        return pd.DataFrame(rows, columns=["score", "ids", "lead", "exact", "others"])
 
     return segment(text)
