@@ -26,6 +26,16 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def no_views_left(request):
+    """Drop the session views that a test published, as Spark lists them with every database."""
+    yield
+    if "spark" in request.fixturenames:
+        session = request.getfixturevalue("spark")
+        for view in session.sql("SHOW VIEWS").where("isTemporary").collect():
+            session.catalog.dropTempView(view["viewName"])
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
