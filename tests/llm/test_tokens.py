@@ -95,6 +95,21 @@ def test_runners_up_of_a_text_combine_its_words(segmenter):
     assert len({ids for _, ids in found}) == 4
 
 
+def test_segmentations_stay_the_same_when_stretches_are_forgotten(segmenter):
+    forgetful = Segmenter(PIECES, limit=4)
+    for text in [*TEXTS[1:], "hello there", "hello 日本語 there", *TEXTS[1:]]:
+        assert forgetful.encode(text, 3) == segmenter.encode(text, 3)
+        assert all(forgetful.decode(ids) == text for _, ids in forgetful.encode(text, 3))
+
+
+def test_best_of_a_stretch_tells_the_loss_of_the_second_best(segmenter):
+    for word in (" hello", " there", " aaaa", "  x", "日本語", "🎉²"):
+        loss, score, ids = segmenter.best(word)
+        found = segmenter.stretch(word, 2)
+        assert (score, np.array(ids, "<u4").tobytes()) == found[0]
+        assert loss == (score - found[1][0] if len(found) > 1 else np.inf)
+
+
 def test_scores_from_texts_keep_known_words_whole(spark):
     plain = [t for t in TEXTS if "▁" not in (t or "")]  # the library takes this character for a space
     texts = [*plain, *["understanding the international relations, and the house near the water."] * 50]

@@ -15,8 +15,9 @@ from __future__ import annotations
 
 import re
 import struct
+from array import array
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heappop, heappush, nsmallest
 from itertools import chain
@@ -35,23 +36,46 @@ _STRETCH = re.compile(r" *(?:[^\W\d_²]+|(?:[^\w ]|[\d_²])+)| +")
 BYTE_SCORE = -1e6
 
 
+def _joined(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> bytes:
+    """The runs of ``values`` with these starts and sizes, one after another."""
+    ahead = np.cumsum(sizes) - sizes
+    return values[np.arange(sizes.sum()) + np.repeat(starts - ahead, sizes)].tobytes()
+
+
 class _Stretches(dict):
-    """Remembered stretches: loss of the second best segmentation and score of the best (doubles), then its ids.
+    """Row of each remembered stretch in arrays of its best score, the second best one's loss, and its ids.
 
-    They are packed as bytes, which take the least memory.  When there are too
-    many, those not asked for since the last time go.
+    Arrays take the least memory, and a whole text is looked up in them at
+    once.  Stretches are taken over from ``older`` ones where those have them.
     """
 
-    def __init__(self, owner: Segmenter, limit: int):
+    def __init__(self, solve: Callable[[str], tuple[float, float, list[int]]], older: _Stretches | None = None):
         super().__init__()
-        self._owner, self._limit, self._older = owner, limit, {}
-
-    def __missing__(self, text: str) -> tuple:
-        if 2 * len(self) >= self._limit:
-            self._older = dict(self)
-            self.clear()
-        entry = self[text] = self._older.get(text) or self._owner.best(text)
-        return entry
+        self._solve, self.older = solve, older
+        self._losses, self._scores, self._ids, self._stops = array("d"), array("d"), array("I"), array("q", [0])
+
+    def __missing__(self, text: str) -> int:
+        row = None if self.older is None else self.older.get(text)
+        loss, score, ids = self._solve(text) if row is None else self.older.row(row)
+        self._losses.append(loss)
+        self._scores.append(score)
+        self._ids.extend(ids)
+        self._stops.append(len(self._ids))
+        self[text] = len(self._scores) - 1
+        return self[text]
+
+    def row(self, row: int) -> tuple[float, float, array]:
+        """Loss, score and ids of one row."""
+        return self._losses[row], self._scores[row], self._ids[self._stops[row] : self._stops[row + 1]]
+
+    def find(self, stretches: list[str]) -> tuple[np.ndarray, np.ndarray, bytes, np.ndarray]:
+        """Losses and scores of ``stretches``, all their ids, and each one's number of ids."""
+        rows = np.fromiter(map(self.__getitem__, stretches), np.int64, len(stretches))
+        stops = np.frombuffer(self._stops, np.int64)
+        starts = stops[rows]
+        sizes = stops[rows + 1] - starts
+        ids = _joined(np.frombuffer(self._ids, "<u4"), starts, sizes)
+        return np.frombuffer(self._losses)[rows], np.frombuffer(self._scores)[rows], ids, sizes
 
 
 class Segmenter:
@@ -62,70 +86,90 @@ class Segmenter:
 
     def __init__(self, model: str, scores: bytes | None = None, limit: int = 700_000):
         vocabulary = sentencepiece.SentencePieceProcessor(model_file=model)
-        self._text = [b""] * vocabulary.get_piece_size()
+        texts = [b""] * vocabulary.get_piece_size()
         given = None if scores is None else np.frombuffer(scores, "<f8").tolist()
-        # Score and id of each piece; no id for what only starts one.
-        self._pieces: dict[str, tuple[float, int | None]] = {}
+        # Tree of the pieces by character: score and id of the piece that ends there (no id if none does), and what follows.
+        self._pieces: dict[str, list] = {}
         self._bytes = {}
         for piece in range(vocabulary.get_piece_size()):
             name = vocabulary.id_to_piece(piece).replace("▁", " ")
             if vocabulary.is_byte(piece):
                 self._bytes[int(name[3:5], 16)] = piece
-                self._text[piece] = bytes([int(name[3:5], 16)])
+                texts[piece] = bytes([int(name[3:5], 16)])
             elif not (vocabulary.is_control(piece) or vocabulary.is_unknown(piece) or vocabulary.is_unused(piece)):
                 if not _STRETCH.fullmatch(name):
                     raise ValueError(f"piece {name!r} spans two kinds of characters")
                 # Pieces that the user of the model added have no score of their own; they rank last.
-                own = max(vocabulary.get_score(piece), -float(len(self._text)))
-                self._pieces[name] = (given[piece] if given else own, piece)
-                for end in range(1, len(name)):
-                    self._pieces.setdefault(name[:end], (0.0, None))
-                self._text[piece] = name.encode()
-        self._known = _Stretches(self, limit)
+                own = max(vocabulary.get_score(piece), -float(len(texts)))
+                following = self._pieces
+                for letter in name:
+                    node = following.setdefault(letter, [0.0, None, {}])
+                    following = node[2]
+                node[:2] = given[piece] if given else own, piece
+                texts[piece] = name.encode()
+        for letter, node in self._pieces.items():
+            if node[1] is None:
+                node[:2] = self._spelled(letter)
+        self._text = np.frombuffer(b"".join(texts), np.uint8)
+        self._sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+        self._starts = np.cumsum(self._sizes) - self._sizes
+        self._limit, self._known = limit, _Stretches(self.best)
         self._options = lru_cache(50_000)(self.stretch)
 
+    def _spelled(self, letter: str) -> tuple[float, tuple[int, ...]]:
+        """Score and ids of the bytes of a character without a piece."""
+        raw = letter.encode()
+        return BYTE_SCORE * len(raw), tuple(self._bytes[b] for b in raw)
+
     def _lattice(self, text: str) -> list[list[tuple]]:
         """Per position the pieces that end there: best score up to it, start, own score and id (or ids of bytes)."""
-        get, size = self._pieces.get, len(text)
+        first, size = self._pieces, len(text)
         arcs: list[list] = [[] for _ in range(size + 1)]
         so_far = 0.0
         for start in range(size):
-            end = start + 1
-            found = get(text[start])
-            if found is None or found[1] is None:
-                raw = text[start].encode()
-                arcs[end].append((so_far + BYTE_SCORE * len(raw), start, BYTE_SCORE * len(raw), tuple(self._bytes[b] for b in raw)))
-            while found is not None:
-                score, piece = found
+            node, end = first.get(text[start]) or [*self._spelled(text[start]), {}], start
+            while node:
+                score, piece, following = node
+                end += 1
                 if piece is not None:
                     arcs[end].append((so_far + score, start, score, piece))
-                end += 1
-                if end > size:
-                    break
-                found = get(text[start:end])
+                node = following.get(text[end]) if end < size else None
             here = arcs[start + 1]
             so_far = here[0][0] if len(here) == 1 else max(here)[0]
         return arcs
 
-    def best(self, text: str) -> bytes:
+    def best(self, text: str) -> tuple[float, float, list[int]]:
         """What the second best segmentation of a stretch loses, and score and ids of the best.
 
-        The best scores of all prefixes are known, so the first branch left
-        out on the way back tells the second best score without its path.
+        Each position keeps its best piece and the score of the second best.
+        The first branch left out on the way back then tells the second best
+        score without its path.
         """
-        arcs, at, done, second, path = self._lattice(text), len(text), 0.0, -inf, []
+        first, size = self._pieces, len(text)
+        top, other, last = [0.0] + [-inf] * size, [-inf] * (size + 1), [None] * (size + 1)
+        for start in range(size):
+            so_far = top[start]
+            node, end = first.get(text[start]) or [*self._spelled(text[start]), {}], start
+            while node:
+                score, piece, following = node
+                end += 1
+                if piece is not None:
+                    total = so_far + score
+                    if total >= top[end]:
+                        other[end], top[end], last[end] = top[end], total, (start, score, piece)
+                    elif total > other[end]:
+                        other[end] = total
+                node = following.get(text[end]) if end < size else None
+        at, done, second, path = size, 0.0, -inf, []
         while at:
-            here = arcs[at]
-            if len(here) > 1:
-                here.sort(reverse=True)
-                second = max(second, here[1][0] + done)
-            _, at, score, piece = here[0]
+            second = max(second, other[at] + done)
+            at, score, piece = last[at]
             done += score
             path.append(piece)
         ids: list[int] = []
         for piece in reversed(path):
             ids.extend(piece) if type(piece) is tuple else ids.append(piece)
-        return struct.pack(f"<2d{len(ids)}I", done - second, done, *ids)
+        return done - second, done, ids
 
     def stretch(self, text: str, n: int) -> tuple[tuple[float, bytes], ...]:
         """The ``n`` best segmentations of one stretch, with their scores, best first."""
@@ -150,21 +194,13 @@ class Segmenter:
                 break
         return tuple(out)
 
-    def _solved(self, text: str) -> tuple[list[str], np.ndarray, np.ndarray, bytes, np.ndarray]:
-        """Stretches of ``text``, what the second best segmentation of each loses, their scores, all ids, and each one's number of ids."""
-        stretches = _STRETCH.findall(f" {text}" if text else "")
-        parts = list(map(self._known.__getitem__, stretches))
-        numbers = np.frombuffer(b"".join(parts), "<u4")
-        sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 4
-        heads = (np.cumsum(sizes) - sizes)[:, None] + np.arange(4)
-        losses, scores = numbers[heads].view("<f8").T
-        is_id = np.ones(len(numbers), bool)
-        is_id[heads] = False
-        return stretches, losses, scores, numbers[is_id].tobytes(), sizes - 4
-
     def encode(self, text: str, n: int = 1) -> list[tuple[float, bytes]]:
         """The ``n`` best segmentations of ``text``, as scores and little-endian unsigned 32-bit ids, best first."""
-        stretches, losses, scores, best, sizes = self._solved(text)
+        if 2 * len(self._known) >= self._limit:  # those not asked for since the last time go
+            self._known.older = None
+            self._known = _Stretches(self.best, self._known)
+        stretches = _STRETCH.findall(f" {text}" if text else "")
+        losses, scores, best, sizes = self._known.find(stretches)
         first = float(scores.sum())
         out = [(first, best)]
         if n > 1 and stretches:
@@ -184,7 +220,8 @@ class Segmenter:
 
     def decode(self, ids: bytes) -> str:
         """The text of a segmentation."""
-        return b"".join([self._text[i] for i in np.frombuffer(ids, "<u4").tolist()])[1:].decode(errors="replace")
+        pieces = np.frombuffer(ids, "<u4")
+        return _joined(self._text, self._starts[pieces], self._sizes[pieces])[1:].decode(errors="replace")
 
 
 @lru_cache(maxsize=2)
